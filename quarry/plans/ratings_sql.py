@@ -82,8 +82,9 @@ RATINGS_PERCENT_RANK_SQL = """
 SELECT user_id, item_id, rating, ts, percent_rank() OVER (ORDER BY ts ASC NULLS FIRST) AS pr FROM ratings
 """
 
-# Every rating once per fraction, flagged train or test, with "usable" rows (film and rating present).
-_SPLIT = f"""
+# Common table expressions: every rating once per fraction as `s`, flagged train or test, with
+# "usable" rows (film and rating present).
+SPLIT_CTE = f"""
 ranked AS ({RATINGS_PERCENT_RANK_SQL}),
 fractions(fraction) AS (VALUES (0.5::DOUBLE), (0.65::DOUBLE), (0.8::DOUBLE)),
 s AS (SELECT f.fraction, r.user_id, r.item_id, r.rating, r.ts, r.pr <= f.fraction AS train,
@@ -92,12 +93,12 @@ s AS (SELECT f.fraction, r.user_id, r.item_id, r.rating, r.ts, r.pr <= f.fractio
 """
 
 RATINGS_TEMPORAL_SPLIT_SQL = f"""
-WITH {_SPLIT}
+WITH {SPLIT_CTE}
 SELECT fraction, CASE WHEN train THEN 'train' ELSE 'test' END AS part, user_id, item_id, rating, ts FROM s
 """
 
 _COLD = f"""
-WITH {_SPLIT},
+WITH {SPLIT_CTE},
 tu AS (SELECT DISTINCT fraction, user_id FROM s WHERE train AND usable),
 ti AS (SELECT DISTINCT fraction, item_id FROM s WHERE train AND usable),
 flagged AS (
@@ -132,7 +133,7 @@ FROM flagged GROUP BY fraction
 """
 
 ITEM_MEAN_BASELINE_METRICS_SQL = f"""
-WITH {_SPLIT},
+WITH {SPLIT_CTE},
 means AS (SELECT fraction, item_id, avg(rating) AS pred FROM s WHERE train AND usable GROUP BY ALL),
 tests AS (SELECT s.fraction, s.rating, m.pred FROM s LEFT JOIN means m USING (fraction, item_id)
           WHERE NOT s.train AND s.usable)
@@ -143,7 +144,7 @@ FROM tests GROUP BY fraction
 """
 
 TOP_GENRES_BY_SPLIT_SQL = f"""
-WITH {_SPLIT},
+WITH {SPLIT_CTE},
 counts AS (SELECT s.fraction, CASE WHEN train THEN 'train' ELSE 'test' END AS part, g.genre, count(*) AS n_ratings
            FROM s JOIN ({ITEM_GENRES_SQL}) g USING (item_id) WHERE s.rating >= 4.0 GROUP BY ALL),
 top AS (SELECT *, row_number() OVER (PARTITION BY fraction, part ORDER BY n_ratings DESC, genre) AS rank FROM counts)
