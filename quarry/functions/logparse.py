@@ -17,8 +17,6 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # First token, when the line starts with three space-free tokens and then an opening bracket.
 HOST_PATTERN = r"^([^ ]+) [^ ]+ [^ ]+ \["
-# Text after the first opening bracket up to the next closing bracket.
-TIME_TEXT_PATTERN = r"^[^\[]*\[([^\]]*)\]"
 # dd/Mon/yyyy:HH:mm:ss, the first 20 characters of the bracketed text.
 STAMP_PATTERN = (
     r"^([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -37,26 +35,30 @@ def log_host(line: Column) -> Column:
 
 
 def log_time_text(line: Column) -> Column:
-    """The bracketed time text, or an empty string when there is none."""
-    return F.regexp_extract(line, TIME_TEXT_PATTERN, 1)
+    """The text after the first ``[`` up to the next ``]``; empty when there is none."""
+    open_at = F.instr(line, "[")
+    rest = F.substr(line, open_at + 1)
+    close_at = F.instr(rest, "]")
+    return F.when((open_at > 0) & (close_at > 0), F.substr(rest, F.lit(1), close_at - 1)).otherwise(F.lit(""))
 
 
 def parse_log_stamp(text: Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of ``dd/Mon/yyyy:HH:mm:ss`` at the start of ``text``.
 
     The zone offset that follows is ignored on purpose: times stay as written.  The month name
-    is case-sensitive, and impossible dates or clock times give NULL.
+    is case-sensitive, and impossible dates or clock times give NULL.  One pattern check
+    validates the layout; the fields are then read at their fixed offsets.
     """
     stamp = F.substring(text, 1, 20)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(stamp, STAMP_PATTERN, i).try_cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(stamp, pos, length).try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(stamp, STAMP_PATTERN, 2))
-    seconds = part(6)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(stamp, 4, 3)).cast("int")
+    seconds = field(19, 2)
     return F.when(
         stamp.rlike(STAMP_PATTERN) & (seconds < 60),
-        F.try_make_timestamp_ntz(part(3), month.cast("int"), part(1), part(4), part(5), seconds),
+        F.try_make_timestamp_ntz(field(8, 4), month, field(1, 2), field(13, 2), field(16, 2), seconds),
     )
 
 

@@ -323,12 +323,16 @@ def _cells_per_group(cells: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
         .agg(F.sum("requests").alias("requests"))
     )
     tops = top_host_institutions(host_counts, rules)
-    timed = cells.filter(F.col("day").isNotNull())
-    return (
-        institution_lines(timed, tops)
+    # Untimed cells are dropped through an aggregate value rather than a filter on ``day``: a
+    # filter on a grouping column would be pushed below the cell aggregate and make the two uses
+    # of ``cells`` differ, costing a second scan of the log instead of a reused shuffle.
+    timed = F.sum(F.when(F.col("day").isNotNull(), F.col("requests")))
+    counts = (
+        institution_lines(cells, tops)
         .groupBy("grp", "institution", "day", "hour")
-        .agg(F.sum("requests").alias("requests"))
+        .agg(timed.alias("requests"))
     )
+    return counts.filter(F.col("requests").isNotNull())
 
 
 def day_hour_counts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:

@@ -18,9 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_splits(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer splits.
+
+    A table stored as one small file (or one row group) is read by a single task, which leaves
+    CPU-heavy parsing on one core.  Large inputs already have at least as many splits as cores
+    and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    want = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def read_access_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """Raw log lines (``value STRING``) stored as a Parquet table."""
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
+    lines = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
+    return spread_splits(lines) if spread else lines
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
