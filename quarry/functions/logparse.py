@@ -2,9 +2,10 @@
 
 A line looks like ``host ident user [dd/Mon/yyyy:HH:mm:ss zone] "request" status bytes``.  Each
 field is read on its own and becomes NULL when it cannot be read, so one damaged field never
-costs the others.  Everything is a native Spark expression (regular expressions, ``split`` and
-``try_`` casts), so parsing stays inside whole-stage code generation and does not depend on the
-session's ANSI setting or time zone.
+costs the others.  Everything is a native Spark expression (position arithmetic, short
+substrings, anchored patterns and ``try_`` casts), so parsing stays inside whole-stage code
+generation, stays cheap when Catalyst repeats an expression inside a pushed-down filter, and
+does not depend on the session's ANSI setting or time zone.
 """
 
 from __future__ import annotations
@@ -37,9 +38,18 @@ def log_host(line: Column) -> Column:
 def log_time_text(line: Column) -> Column:
     """The text after the first ``[`` up to the next ``]``; empty when there is none."""
     open_at = F.instr(line, "[")
-    rest = F.substr(line, open_at + 1)
-    close_at = F.instr(rest, "]")
-    return F.when((open_at > 0) & (close_at > 0), F.substr(rest, F.lit(1), close_at - 1)).otherwise(F.lit(""))
+    close_at = F.call_function("locate", F.lit("]"), line, open_at + 1)
+    return F.when((open_at > 0) & (close_at > 0), F.substr(line, open_at + 1, close_at - open_at - 1)).otherwise(
+        F.lit("")
+    )
+
+
+def log_stamp_text(line: Column) -> Column:
+    """At most the first 20 characters of the bracketed time text (the part that is parsed)."""
+    open_at = F.instr(line, "[")
+    close_at = F.call_function("locate", F.lit("]"), line, open_at + 1)
+    length = F.least(close_at - open_at - 1, F.lit(20))
+    return F.when((open_at > 0) & (close_at > 0), F.substr(line, open_at + 1, length)).otherwise(F.lit(""))
 
 
 def parse_log_stamp(text: Column) -> Column:
@@ -64,7 +74,7 @@ def parse_log_stamp(text: Column) -> Column:
 
 def log_time(line: Column) -> Column:
     """Wall-clock request time of a log line, NULL when unreadable."""
-    return parse_log_stamp(log_time_text(line))
+    return parse_log_stamp(log_stamp_text(line))
 
 
 def log_request(line: Column) -> Column:
@@ -72,24 +82,24 @@ def log_request(line: Column) -> Column:
     return F.nullif(F.regexp_extract(line, REQUEST_PATTERN, 1), F.lit(""))
 
 
-def log_tokens(line: Column) -> Column:
-    """The line split on single spaces, empty tokens kept."""
-    return F.split(line, " ", -1)
-
-
 def integer_token(token: Column, type_name: str) -> Column:
     """``token`` as an integer of ``type_name`` when it is a signed decimal in range, else NULL."""
     return F.when(token.rlike(INTEGER_PATTERN), token.try_cast(type_name))
 
 
+def log_second_last_token(line: Column) -> Column:
+    """The second-last space-separated token, NULL when the line has no space."""
+    return F.when(F.instr(line, " ") > 0, F.substring_index(F.substring_index(line, " ", -2), " ", 1))
+
+
 def log_status(line: Column) -> Column:
     """HTTP reply code: the second-last space-separated token as INT."""
-    return integer_token(F.try_element_at(log_tokens(line), F.lit(-2)), "int")
+    return integer_token(log_second_last_token(line), "int")
 
 
 def log_last_token(line: Column) -> Column:
     """The last space-separated token (the byte count of a well-formed line)."""
-    return F.try_element_at(log_tokens(line), F.lit(-1))
+    return F.substring_index(line, " ", -1)
 
 
 def log_bytes(line: Column) -> Column:

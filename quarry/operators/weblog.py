@@ -34,9 +34,15 @@ OTHERS = "Others"
 
 
 def parse_access_log(lines: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
-    """Typed log: ``host, time, request, status, bytes``, one row per line, each field failing alone."""
+    """Typed log: ``host, time, request, status, bytes``, one row per line, each field failing alone.
+
+    The fields are emitted through a one-element generator.  Without it, Catalyst inlines the
+    field expressions into every later predicate (``time IS NOT NULL``, the quarantine rule)
+    and pushes them into the scan, where filter code re-runs the parse once per reference; with
+    it, each line is parsed once and predicates test the parsed values.
+    """
     v = F.col(value_col)
-    cols = [
+    fields = [
         log_host(v).alias("host"),
         log_time(v).alias("time"),
         log_request(v).alias("request"),
@@ -44,8 +50,8 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep_value: boo
         log_bytes(v).alias("bytes"),
     ]
     if keep_value:
-        cols = [v.alias("value"), *cols, bytes_token_ok(v).alias("bytes_token_ok")]
-    return lines.select(*cols)
+        fields = [v.alias("value"), *fields, bytes_token_ok(v).alias("bytes_token_ok")]
+    return lines.select(F.inline(F.array(F.struct(*fields))))
 
 
 def _fully_read(parsed: DataFrame) -> Column:
@@ -343,17 +349,26 @@ def day_hour_counts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES)
 
 
 def dense_day_hour_grid(counts: DataFrame) -> DataFrame:
-    """Every hour of every day from each group's first to last active day; quiet hours are 0."""
+    """Every hour of every day from each group's first to last active day; quiet hours are 0.
+
+    A group has at most 31 x 24 cells, so its non-empty cells are gathered into one map (a size
+    fixed by the calendar, not by the data) and the dense grid is generated from it by lookup.
+    ``counts`` is read once: no join back to it, so its plan runs once.
+    """
     keys = ["grp", "institution"]
-    bounds = counts.groupBy(*keys).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    grid = bounds.select(*keys, F.explode(F.sequence("first", "last")).alias("day")).select(
-        *keys, "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    cell = F.col("day") * 100 + F.col("hour")
+    per_group = counts.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(cell.alias("k"), F.col("requests").alias("v")))).alias("cells"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
     )
-    return grid.join(counts, [*keys, "day", "hour"], "left").select(
+    days = per_group.select(*keys, "cells", F.explode(F.sequence("first", "last")).alias("day"))
+    grid = days.select(*keys, "cells", "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return grid.select(
         *keys,
         F.col("day").cast("int").alias("day"),
         F.col("hour").cast("int").alias("hour"),
-        F.coalesce(F.col("requests"), F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.try_element_at("cells", cell), F.lit(0)).cast("bigint").alias("requests"),
     )
 
 
