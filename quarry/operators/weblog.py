@@ -33,22 +33,28 @@ OTHERS = "Others"
 # --------------------------------------------------------------------------------------------
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
+FIELD_EXPRESSIONS = {
+    "host": log_host,
+    "time": log_time,
+    "request": log_request,
+    "status": log_status,
+    "bytes": log_bytes,
+}
+
+
+def parse_access_log(
+    lines: DataFrame, value_col: str = "value", keep_value: bool = False, columns: Sequence[str] = PARSED_COLUMNS
+) -> DataFrame:
     """Typed log: ``host, time, request, status, bytes``, one row per line, each field failing alone.
 
+    ``columns`` names the fields to read; a job that needs only the host parses only the host.
     The fields are emitted through a one-element generator.  Without it, Catalyst inlines the
     field expressions into every later predicate (``time IS NOT NULL``, the quarantine rule)
     and pushes them into the scan, where filter code re-runs the parse once per reference; with
     it, each line is parsed once and predicates test the parsed values.
     """
     v = F.col(value_col)
-    fields = [
-        log_host(v).alias("host"),
-        log_time(v).alias("time"),
-        log_request(v).alias("request"),
-        log_status(v).alias("status"),
-        log_bytes(v).alias("bytes"),
-    ]
+    fields = [FIELD_EXPRESSIONS[c](v).alias(c) for c in columns]
     if keep_value:
         fields = [v.alias("value"), *fields, bytes_token_ok(v).alias("bytes_token_ok")]
     return lines.select(F.inline(F.array(F.struct(*fields))))

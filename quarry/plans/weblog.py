@@ -17,9 +17,9 @@ from quarry.sources.files import read_log_lines, write_log_text, write_partition
 from quarry.sources.tables import read_access_log
 
 
-def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed log of ``data_dir``."""
-    return weblog.parse_access_log(read_access_log(spark, data_dir))
+def parsed_log(spark: SparkSession, data_dir: str, columns=weblog.PARSED_COLUMNS) -> DataFrame:
+    """The typed log of ``data_dir``, reading only the fields in ``columns``."""
+    return weblog.parse_access_log(read_access_log(spark, data_dir), columns=columns)
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def log_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per university group under the total rules (no dot required before ``ac``)."""
-    return weblog.requests_by_group(parsed_log(spark, data_dir).select("host"), TOTAL_RULES)
+    return weblog.requests_by_group(parsed_log(spark, data_dir, ["host"]), TOTAL_RULES)
 
 
 def log_suffix_filter(spark: SparkSession, data_dir: str, suffix: str = ".edu") -> DataFrame:
@@ -60,37 +60,37 @@ def log_tag_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_requests_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per group and exact host string."""
-    return weblog.requests_by_host(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.requests_by_host(parsed_log(spark, data_dir, ["host"]), RANKING_RULES)
 
 
 def log_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine busiest hosts of each group with their institution."""
-    return weblog.top_hosts(parsed_log(spark, data_dir), RANKING_RULES, 9)
+    return weblog.top_hosts(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9)
 
 
 def log_top_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine busiest institutions of each group, shortening hosts before counting."""
-    return weblog.top_institutions(parsed_log(spark, data_dir), RANKING_RULES, 9)
+    return weblog.top_institutions(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9)
 
 
 def log_host_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every university host and its institution."""
-    return weblog.host_institutions(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.host_institutions(parsed_log(spark, data_dir, ["host"]), RANKING_RULES)
 
 
 def log_host_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine busiest hosts per group, an ``Others`` row and each row's share of the group."""
-    return weblog.host_share(parsed_log(spark, data_dir), RANKING_RULES, 9)
+    return weblog.host_share(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9)
 
 
 def log_institution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine busiest institutions per group, ``Others`` and shares."""
-    return weblog.institution_share(parsed_log(spark, data_dir), RANKING_RULES, 9)
+    return weblog.institution_share(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9)
 
 
 def log_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed lines with their day of month and hour of day."""
-    return weblog.with_day_hour(parsed_log(spark, data_dir)).select("host", "time", "day", "hour")
+    return weblog.with_day_hour(parsed_log(spark, data_dir, ["host", "time"])).select("host", "time", "day", "hour")
 
 
 def log_top_institution_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def log_top_institution_requests(spark: SparkSession, data_dir: str) -> DataFram
 
 def log_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and hour for each group's top institution, hours with traffic only."""
-    return weblog.day_hour_counts(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.day_hour_counts(parsed_log(spark, data_dir, ["host", "time"]), RANKING_RULES)
 
 
 def log_top_institution_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,57 +120,57 @@ def log_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_decoy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts counted in a group's total but not in its ranking."""
-    return weblog.decoy_hosts(parsed_log(spark, data_dir).select("host"), TOTAL_RULES, RANKING_RULES)
+    return weblog.decoy_hosts(parsed_log(spark, data_dir, ["host"]), TOTAL_RULES, RANKING_RULES)
 
 
 def log_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per reply code."""
-    return weblog.status_counts(parsed_log(spark, data_dir))
+    return weblog.status_counts(parsed_log(spark, data_dir, ["status", "bytes"]))
 
 
 def log_group_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes, lines without a byte count and distinct hosts per group."""
-    return weblog.group_bytes(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.group_bytes(parsed_log(spark, data_dir, ["host", "bytes"]), RANKING_RULES)
 
 
 def log_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, distinct hosts and bytes per calendar date and hour."""
-    return weblog.hourly_traffic(parsed_log(spark, data_dir))
+    return weblog.hourly_traffic(parsed_log(spark, data_dir, ["host", "time", "bytes"]))
 
 
 def log_daily_group_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per group and calendar date."""
-    return weblog.daily_group_requests(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.daily_group_requests(parsed_log(spark, data_dir, ["host", "time"]), RANKING_RULES)
 
 
 def log_distinct_hosts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct hosts and institutions per group."""
-    return weblog.distinct_hosts_by_group(parsed_log(spark, data_dir), RANKING_RULES)
+    return weblog.distinct_hosts_by_group(parsed_log(spark, data_dir, ["host"]), RANKING_RULES)
 
 
 def log_top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most requested paths."""
-    return weblog.top_resources(parsed_log(spark, data_dir), 20)
+    return weblog.top_resources(parsed_log(spark, data_dir, ["request"]), 20)
 
 
 def log_not_found_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty paths most often answered with 404."""
-    return weblog.top_resources(parsed_log(spark, data_dir), 20, status=404)
+    return weblog.top_resources(parsed_log(spark, data_dir, ["request", "status"]), 20, status=404)
 
 
 def log_approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct hosts per group and calendar date."""
-    return sketches.approx_distinct_hosts(parsed_log(spark, data_dir), RANKING_RULES)
+    return sketches.approx_distinct_hosts(parsed_log(spark, data_dir, ["host", "time"]), RANKING_RULES)
 
 
 def log_approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile reply size per group."""
-    return sketches.approx_bytes_quantiles(parsed_log(spark, data_dir), RANKING_RULES)
+    return sketches.approx_bytes_quantiles(parsed_log(spark, data_dir, ["host", "bytes"]), RANKING_RULES)
 
 
 def log_heavy_hitter_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts sending at least 1% of all lines, with counts accurate to 0.1% of the lines."""
-    return sketches.heavy_hitters(parsed_log(spark, data_dir), "host", support=0.01, error=0.001)
+    return sketches.heavy_hitters(parsed_log(spark, data_dir, ["host"]), "host", support=0.01, error=0.001)
 
 
 def log_gzip_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def start_host_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Running requests per group and host; each batch appends the counts it changed."""
-    tagged = weblog.tag_host_groups(parse_access_log(lines).select("host"), rules)
+    tagged = weblog.tag_host_groups(parse_access_log(lines, columns=["host"]), rules)
     counts = tagged.groupBy("grp", "host").agg(F.count(F.lit(1)).alias("requests"))
     return _stateful(counts, out_dir, checkpoint, available_now, interval)
 
@@ -129,7 +129,7 @@ def start_group_hourly(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Requests per group and one-hour event-time window; late lines are always counted."""
-    parsed = parse_access_log(lines).filter(F.col("time").isNotNull()).select("host", "time")
+    parsed = parse_access_log(lines, columns=["host", "time"]).filter(F.col("time").isNotNull())
     tagged = weblog.tag_host_groups(parsed, rules)
     counts = tagged.groupBy("grp", F.window("time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
     flat = counts.select(
@@ -159,7 +159,7 @@ def start_host_share(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Refresh the host share report after every batch from the running host counts."""
-    tagged = weblog.tag_host_groups(parse_access_log(lines).select("host"), rules)
+    tagged = weblog.tag_host_groups(parse_access_log(lines, columns=["host"]), rules)
     counts = tagged.groupBy("grp", "host").agg(F.count(F.lit(1)).alias("requests"))
 
     def report(batch: DataFrame) -> DataFrame:
