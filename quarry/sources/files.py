@@ -28,8 +28,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCESS_LOG_SCHEMA).text(path)
 
 
+# NULL marker of CSV exports; an empty string is written as "" and stays distinct from NULL.
+CSV_NULL = "\\N"
+
 # CSV options that make a write-then-read round trip exact: quotes are escaped by doubling,
-# blanks around values are kept, an empty string stays distinct from NULL.
+# blanks around values are kept, and NULL is written as a marker instead of an empty field.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,7 +40,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": CSV_NULL,
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -46,6 +49,8 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": CSV_NULL,
+    "emptyValue": "",
     "mode": "FAILFAST",
 }
 
