@@ -96,14 +96,26 @@ def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNING_SCHEMA = "rank INT, max_iter INT, reg_param DOUBLE, rmse DOUBLE"
 
 
-def tune_als(train: DataFrame, folds: int = 3, seed: int = M.SEED, parallelism: int = 4) -> list[tuple]:
-    """``(rank, max_iter, reg_param, mean fold RMSE)`` for every setting of the tuning grid."""
+def tune_als(
+    train: DataFrame,
+    folds: int = 3,
+    seed: int = M.SEED,
+    parallelism: int = 4,
+    ranks=M.TUNING_RANKS,
+    iters=M.TUNING_ITERS,
+    regs=M.TUNING_REGS,
+) -> list[tuple]:
+    """``(rank, max_iter, reg_param, mean fold RMSE)`` for every setting of the tuning grid.
+
+    Folds are seeded random thirds of the training rows; each fold's rows whose user or film is
+    missing from the other two folds are dropped before scoring.
+    """
     als = M.als_estimator(M.ALS_1, seed)
     grid = (
         ParamGridBuilder()
-        .addGrid(als.rank, list(M.TUNING_RANKS))
-        .addGrid(als.maxIter, list(M.TUNING_ITERS))
-        .addGrid(als.regParam, list(M.TUNING_REGS))
+        .addGrid(als.rank, list(ranks))
+        .addGrid(als.maxIter, list(iters))
+        .addGrid(als.regParam, list(regs))
         .build()
     )
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
