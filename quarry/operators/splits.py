@@ -77,10 +77,10 @@ def is_train(ts: Column, cutoff: int | None) -> Column:
 
 
 def is_test(ts: Column, cutoff: int | None) -> Column:
-    """Test predicate for one cutoff (never NULL)."""
+    """Test predicate for one cutoff (never NULL, and simple enough to reach the Parquet scan)."""
     if cutoff is None:
         return ts.isNotNull()
-    return F.coalesce(ts > F.lit(cutoff), F.lit(False))
+    return ts.isNotNull() & (ts > F.lit(cutoff))
 
 
 def cutoffs_column(cutoffs: dict[float, int | None]) -> Column:
@@ -103,7 +103,7 @@ def temporal_split(ratings: DataFrame, cutoffs: dict[float, int | None], ts: str
     return exploded.select("fraction", part.alias("part"), *cols)
 
 
-def usable(df: DataFrame | None = None) -> Column:
+def usable() -> Column:
     """A rating a model can learn from or be scored on: film and rating present."""
     return F.col("item_id").isNotNull() & F.col("rating").isNotNull()
 
