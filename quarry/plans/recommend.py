@@ -61,22 +61,32 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_presets(
     ratings: DataFrame, cutoffs: dict[float, int | None], presets=M.PRESETS, seed: int = M.SEED
 ) -> list[tuple]:
-    """``(preset, fraction, n_test, n_scored, rmse, mse, mae)`` for every preset and fraction."""
-    rows = []
-    for fraction, cutoff in cutoffs.items():
+    """``(preset, fraction, n_test, n_scored, rmse, mse, mae)`` for every preset and fraction.
+
+    The splits are independent, so their fits are submitted from parallel threads and Spark
+    schedules their tasks side by side; each split's training and test rows are cached for the
+    presets that share them and released afterwards.
+    """
+
+    def one(item) -> list[tuple]:
+        fraction, cutoff = item
         train = M.training_rows(ratings, cutoff).persist()
         test = ratings.filter(S.usable() & S.is_test(F.col("ts"), cutoff)).select(*S.RATING_COLUMNS).persist()
         try:
             M.check_id_range(train)
             n_test = test.count()
+            rows = []
             for preset in presets:
                 model = M.fit_als(train, preset, seed, check_ids=False)
                 m = M.error_metrics(M.predict_ratings(model, test)).first()
                 rows.append((preset.name, float(fraction), n_test, m["n_scored"], m["rmse"], m["mse"], m["mae"]))
+            return rows
         finally:
             train.unpersist()
             test.unpersist()
-    return rows
+
+    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
+        return [row for rows in pool.map(one, cutoffs.items()) for row in rows]
 
 
 EVALUATION_SCHEMA = "preset STRING, fraction DOUBLE, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, mse DOUBLE, mae DOUBLE"
