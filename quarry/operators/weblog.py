@@ -140,11 +140,22 @@ def tag_host_groups(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES)
     return exploded.select(F.col("_rule.grp").alias("grp"), *cols)
 
 
-def requests_by_group(logs: DataFrame, rules: Sequence[GroupRule] = TOTAL_RULES) -> DataFrame:
-    """``grp, suffix, requests``: one row per rule, 0 when nothing matches, in a single pass."""
+def _lines(weight: str | None) -> Column:
+    """Number of lines a row stands for: 1 for a raw line, its ``weight`` for a pre-aggregate."""
+    return F.lit(1) if weight is None else F.col(weight)
+
+
+def requests_by_group(logs: DataFrame, rules: Sequence[GroupRule] = TOTAL_RULES, weight: str | None = None) -> DataFrame:
+    """``grp, suffix, requests``: one row per rule, 0 when nothing matches, in a single pass.
+
+    ``weight`` names a per-row line count when ``logs`` is already aggregated (e.g. host cells).
+    """
     counts = logs.agg(
         *[
-            F.count_if(F.coalesce(F.col("host").endswith(F.lit(r.suffix)), F.lit(False))).alias(f"n{i}")
+            F.coalesce(
+                F.sum(F.when(F.coalesce(F.col("host").endswith(F.lit(r.suffix)), F.lit(False)), _lines(weight))),
+                F.lit(0),
+            ).cast("bigint").alias(f"n{i}")
             for i, r in enumerate(rules)
         ]
     )
@@ -183,18 +194,21 @@ def decoy_hosts(
 # --------------------------------------------------------------------------------------------
 
 
-def requests_by_host(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:
+def requests_by_host(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, weight: str | None = None) -> DataFrame:
     """``grp, host, requests`` per group and exact host string."""
-    return tag_host_groups(logs.select("host"), rules).groupBy("grp", "host").agg(F.count(F.lit(1)).alias("requests"))
+    tagged = tag_host_groups(logs.select("host", _lines(weight).alias("_n")), rules)
+    return tagged.groupBy("grp", "host").agg(F.sum("_n").cast("bigint").alias("requests"))
 
 
-def requests_by_institution(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:
+def requests_by_institution(
+    logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, weight: str | None = None
+) -> DataFrame:
     """``grp, institution, requests``, shortening each host before counting."""
-    tagged = tag_host_groups(logs.select("host"), rules)
+    tagged = tag_host_groups(logs.select("host", _lines(weight).alias("_n")), rules)
     return (
-        tagged.select("grp", group_institution(F.col("grp"), F.col("host"), rules).alias("institution"))
+        tagged.select("grp", group_institution(F.col("grp"), F.col("host"), rules).alias("institution"), "_n")
         .groupBy("grp", "institution")
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .agg(F.sum("_n").cast("bigint").alias("requests"))
     )
 
 
@@ -256,9 +270,11 @@ def top_n_with_others(counts: DataFrame, key: str, n: int, labels: Sequence[str]
     )
 
 
-def host_share(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: int = 9) -> DataFrame:
+def host_share(
+    logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: int = 9, weight: str | None = None
+) -> DataFrame:
     """``grp, rank, host, institution, requests, pct``: top hosts, ``Others`` and shares."""
-    counts = requests_by_host(logs, rules).withColumn(
+    counts = requests_by_host(logs, rules, weight).withColumn(
         "institution", group_institution(F.col("grp"), F.col("host"), rules)
     )
     return top_n_with_others(counts, "host", n, labels=("institution",)).select(
@@ -266,9 +282,11 @@ def host_share(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: i
     )
 
 
-def institution_share(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: int = 9) -> DataFrame:
+def institution_share(
+    logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: int = 9, weight: str | None = None
+) -> DataFrame:
     """``grp, rank, institution, requests, pct``: counting after shortening hosts."""
-    return top_n_with_others(requests_by_institution(logs, rules), "institution", n).select(
+    return top_n_with_others(requests_by_institution(logs, rules, weight), "institution", n).select(
         "grp", F.col("rank").cast("int").alias("rank"), "institution", "requests", "pct"
     )
 
@@ -349,7 +367,12 @@ def _cells_per_group(cells: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
 
 def day_hour_counts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:
     """``grp, institution, day, hour, requests`` for hours with traffic from each top institution."""
-    return _cells_per_group(host_hour_cells(logs), rules).select(
+    return day_hour_counts_from_cells(host_hour_cells(logs), rules)
+
+
+def day_hour_counts_from_cells(cells: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:
+    """As ``day_hour_counts``, from an existing ``host, day, hour, requests`` pre-aggregate."""
+    return _cells_per_group(cells, rules).select(
         "grp", "institution", F.col("day").cast("int"), F.col("hour").cast("int"), "requests"
     )
 

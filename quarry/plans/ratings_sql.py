@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ratings and catalogue jobs.
+"""Expected-result SQL (DuckDB dialect) for the ratings and catalogue jobs.
 
 Each constant computes, over views ``ratings`` and ``movies``, the same table as the job of the
 same name in ``quarry.plans.ratings``.  The time split uses the plain window form of the

@@ -89,7 +89,7 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_latest_ratings(spark, out)
 
 
-# Reference SQL (DuckDB dialect): the final result of each stream equals a batch statement.
+# Expected-result SQL (DuckDB dialect): the final result of each stream equals a batch statement.
 LOG_STREAM_INGEST_SQL = weblog_sql.LOG_INGEST_SQL
 LOG_STREAM_HOST_COUNTS_SQL = weblog_sql.LOG_REQUESTS_BY_HOST_SQL
 LOG_STREAM_HOST_SHARE_SQL = weblog_sql.LOG_HOST_SHARE_SQL

@@ -197,24 +197,25 @@ def log_write_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def weblog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole web-log analysis and write each result as a table.
 
-    Writes the group totals, the host and institution share reports, and the top-institution
-    activity grid and matrix; returns one row per written table with its path and row count.
+    The log is parsed once into per-host hourly cells, which are checkpointed to the shared
+    folder; the group totals, the host and institution share reports and the top-institution
+    activity grid and matrix are all derived from those cells.  Returns one row per written
+    table with its path and row count.
     """
     out = new_output_dir(spark, "weblog_report")
+    cells = weblog.host_hour_cells(parsed_log(spark, data_dir, ["host", "time"])).checkpoint(eager=True)
+    counts = weblog.day_hour_counts_from_cells(cells, RANKING_RULES)
+    grid = weblog.dense_day_hour_grid(counts)
     tables = {
-        "group_totals": log_group_totals(spark, data_dir),
-        "host_share": log_host_share(spark, data_dir),
-        "institution_share": log_institution_share(spark, data_dir),
-        "activity_grid": log_top_institution_activity(spark, data_dir),
-        "activity_matrix": log_activity_matrix(spark, data_dir),
+        "group_totals": weblog.requests_by_group(cells, TOTAL_RULES, weight="requests"),
+        "host_share": weblog.host_share(cells, RANKING_RULES, 9, weight="requests"),
+        "institution_share": weblog.institution_share(cells, RANKING_RULES, 9, weight="requests"),
+        "activity_grid": grid,
+        "activity_matrix": weblog.day_hour_matrix(grid),
     }
     rows = []
     for name, df in tables.items():
         path = f"{out}/{name}"
         write_table(df, path)
-        rows.append((name, path))
-    written = spark.createDataFrame(rows, "result STRING, path STRING")
-    counts = [spark.read.parquet(p).count() for _, p in rows]
-    return written.join(
-        spark.createDataFrame(list(zip([r[0] for r in rows], counts)), "result STRING, rows BIGINT"), "result"
-    )
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "result STRING, path STRING, rows BIGINT")

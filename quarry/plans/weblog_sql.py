@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the web-log jobs, used by the tests as an independent check.
+"""Expected-result SQL (DuckDB dialect) for the web-log jobs, used by the tests as an independent check.
 
 Each constant computes, over a view ``access_log(value)``, the same table as the job of the same
 name in ``quarry.plans.weblog``.  They restate the rules directly in SQL instead of reusing the

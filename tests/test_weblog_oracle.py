@@ -47,3 +47,17 @@ CASES = [
 def test_matches_duckdb(spark, job, sql, scale):
     data_dir = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, data_dir), duck(data_dir, sql))
+
+
+def test_report_tables_equal_the_single_jobs(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    written = {r["result"]: r["path"] for r in weblog.weblog_report(spark, data_dir).collect()}
+    singles = {
+        "group_totals": weblog_sql.LOG_GROUP_TOTALS_SQL,
+        "host_share": weblog_sql.LOG_HOST_SHARE_SQL,
+        "institution_share": weblog_sql.LOG_INSTITUTION_SHARE_SQL,
+        "activity_grid": weblog_sql.LOG_TOP_INSTITUTION_ACTIVITY_SQL,
+        "activity_matrix": weblog_sql.LOG_ACTIVITY_MATRIX_SQL,
+    }
+    for name, sql in singles.items():
+        assert_same_rows(spark.read.parquet(written[name]), duck(data_dir, sql))
