@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hosts import RANKING_RULES, GroupRule
 from quarry.operators.weblog import tag_host_groups
+from quarry.session import shared_dir
 
 
 def approx_distinct_hosts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, rsd: float = 0.01) -> DataFrame:
@@ -75,6 +76,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
         df.select(F.col(key).cast("string").alias("key"))
         .mapInPandas(_local_frequent(error), "key STRING, n BIGINT")
     )
+    shared_dir(df.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     total = summaries.filter(F.col("key").isNull()).agg(F.sum("n")).first()[0] or 0
     floor = (support - error) * total

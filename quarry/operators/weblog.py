@@ -60,7 +60,8 @@ def parse_access_log(
     return lines.select(F.inline(F.array(F.struct(*fields))))
 
 
-def _fully_read(parsed: DataFrame) -> Column:
+def fully_read(parsed: DataFrame) -> Column:
+    """True when host, time, request and status were read and the byte token is well formed."""
     ok = (
         F.col("host").isNotNull()
         & F.col("time").isNotNull()
@@ -78,7 +79,7 @@ def split_readable_lines(lines: DataFrame, value_col: str = "value") -> tuple[Da
     or a dash.  Every line lands on exactly one side.
     """
     parsed = parse_access_log(lines, value_col, keep_value=True)
-    ok = _fully_read(parsed)
+    ok = fully_read(parsed)
     kept = parsed.filter(ok).select(*PARSED_COLUMNS)
     rejected = parsed.filter(~ok).select("value")
     return kept, rejected

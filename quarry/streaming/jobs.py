@@ -23,7 +23,7 @@ from quarry.functions.hosts import RANKING_RULES, GroupRule
 from quarry.operators import weblog
 from quarry.operators.genres import HIGH_RATING
 from quarry.operators.ingest import KEPT, LOG_STORED_SCHEMA, QUARANTINE, RATINGS_STORED_SCHEMA, valid_rating_row
-from quarry.operators.weblog import PARSED_COLUMNS, _fully_read, parse_access_log
+from quarry.operators.weblog import PARSED_COLUMNS, fully_read, parse_access_log
 from quarry.streaming.sinks import keyed_writer, read_keyed_latest, read_latest_snapshot
 
 
@@ -62,7 +62,7 @@ def start_log_ingest(
 ) -> StreamingQuery:
     """Parse arriving lines; append kept typed rows and quarantined raw lines (``part`` partitions)."""
     parsed = parse_access_log(lines, keep_value=True)
-    flagged = parsed.select(*parsed.columns, _fully_read(parsed).alias("_ok"))
+    flagged = parsed.select(*parsed.columns, fully_read(parsed).alias("_ok"))
     ok = F.col("_ok")
     stored = flagged.select(
         F.when(ok, F.lit(None).cast("string")).otherwise(F.col("value")).alias("value"), *PARSED_COLUMNS, "_ok"
