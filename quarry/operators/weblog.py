@@ -232,6 +232,32 @@ def rank_within_groups(counts: DataFrame, key: str, n: int, by: str = "requests"
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
+def register_logs(logs: DataFrame, name: str = "logs") -> str:
+    """Make a typed log available to Spark SQL as the temporary view ``name``."""
+    logs.createOrReplaceTempView(name)
+    return name
+
+
+def requests_by_host_sql(spark, view: str = "logs", rules: Sequence[GroupRule] = RANKING_RULES) -> DataFrame:
+    """``grp, host, requests`` written in Spark SQL over a registered log view.
+
+    The rules become a ``VALUES`` relation joined with ``LIKE '%suffix'`` (an ends-with match
+    after Catalyst's simplification); the plan is the same partial and final aggregate as
+    ``requests_by_host``.  Suffixes must not hold the ``LIKE`` wildcards ``%`` or ``_``.
+    """
+    for r in rules:
+        if any(ch in r.suffix for ch in "%_'\\"):
+            raise ValueError(f"suffix {r.suffix!r} cannot be used in a LIKE pattern")
+    values = ", ".join(f"('{r.grp}', '%{r.suffix}')" for r in rules)
+    return spark.sql(
+        f"""
+        SELECT r.grp, l.host, COUNT(*) AS requests
+        FROM {view} l JOIN (VALUES {values}) AS r(grp, pattern) ON l.host LIKE r.pattern
+        GROUP BY r.grp, l.host
+        """
+    )
+
+
 def top_hosts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, n: int = 9) -> DataFrame:
     """``grp, rank, host, institution, requests``: the n busiest hosts of each group."""
     ranked = rank_within_groups(requests_by_host(logs, rules), "host", n)

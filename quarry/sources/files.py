@@ -65,13 +65,21 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings export: ``user_id, item_id, rating, ts`` with a header."""
+def read_ratings_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Ratings export: ``user_id, item_id, rating, ts`` with a header.
+
+    ``infer=True`` lets Spark infer the types from the values instead (an extra pass over the
+    files); the declared schema is the default.
+    """
+    if infer:
+        return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
     return read_csv(spark, path, RATINGS_SCHEMA)
 
 
-def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_movies_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Film catalogue: ``item_id, title, genres`` with a header and quoted titles."""
+    if infer:
+        return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
     return read_csv(spark, path, MOVIES_SCHEMA)
 
 
@@ -92,3 +100,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table as Parquet (fails if the folder already exists)."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save a result table as Parquet or as CSV with a header (fails if the folder exists)."""
+    if fmt == "parquet":
+        write_table(df, path)
+    elif fmt == "csv":
+        write_csv(df, path)
+    else:
+        raise ValueError(f"unsupported result format {fmt!r}; use 'parquet' or 'csv'")

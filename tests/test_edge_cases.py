@@ -193,3 +193,27 @@ def test_split_summary_counts_cold_rows(spark):
     assert (row["cold_users"], row["cold_items"]) == (1, 1)
     cold = sorted((r["user_id"], r["item_id"], r["cold_user"], r["cold_item"]) for r in S.cold_start_rows(ratings, cutoffs).collect())
     assert cold == [(1, 3, False, True), (3, 1, True, False)]
+
+
+def test_sql_host_counts_equal_the_dataframe_path(spark):
+    from quarry.plans.weblog import parsed_log
+    from tests.conftest import data_root
+
+    logs = parsed_log(spark, os.path.join(data_root(), "sf0.01"), ["host"])
+    W.register_logs(logs, "logs_under_test")
+    via_sql = sorted(tuple(r) for r in W.requests_by_host_sql(spark, "logs_under_test").collect())
+    via_df = sorted(tuple(r) for r in W.requests_by_host(logs).collect())
+    assert via_sql == via_df
+
+
+def test_result_writer_formats(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k INT, v STRING")
+    base = tempfile.mkdtemp(prefix="quarry-result-")
+    from quarry.sources.files import read_csv, write_result
+
+    write_result(df, os.path.join(base, "p"), "parquet")
+    write_result(df, os.path.join(base, "c"), "csv")
+    assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(base, "p")).collect()) == [(1, "a"), (2, None)]
+    assert sorted(tuple(r) for r in read_csv(spark, os.path.join(base, "c"), "k INT, v STRING").collect()) == [(1, "a"), (2, None)]
+    with pytest.raises(ValueError):
+        write_result(df, os.path.join(base, "x"), "xml")
