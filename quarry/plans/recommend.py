@@ -73,11 +73,11 @@ def evaluate_presets(
         train = M.training_rows(ratings, cutoff).persist()
         test = ratings.filter(S.usable() & S.is_test(F.col("ts"), cutoff)).select(*S.RATING_COLUMNS).persist()
         try:
-            M.check_id_range(train)
+            n_train = M.check_id_range(train)
             n_test = test.count()
             rows = []
             for preset in presets:
-                model = M.fit_als(train, preset, seed, check_ids=False)
+                model = M.fit_als(train, preset, seed, check_ids=False, n_rows=n_train)
                 m = M.error_metrics(M.predict_ratings(model, test)).first()
                 rows.append((preset.name, float(fraction), n_test, m["n_scored"], m["rmse"], m["mse"], m["mae"]))
             return rows
@@ -120,7 +120,8 @@ def tune_als(
     Folds are seeded random thirds of the training rows; each fold's rows whose user or film is
     missing from the other two folds are dropped before scoring.
     """
-    als = M.als_estimator(M.ALS_1, seed)
+    n_rows = train.count()
+    als = M.als_estimator(M.ALS_1, seed, M.als_blocks(n_rows * (folds - 1) // folds, max(ranks)))
     grid = (
         ParamGridBuilder()
         .addGrid(als.rank, list(ranks))
