@@ -127,3 +127,22 @@ def test_tuning_reports_every_setting(spark):
     rows = recommend.tune_als(train, ranks=(2, 4), iters=(3,), regs=(0.1,))
     assert len(rows) == 2
     assert all(math.isfinite(rmse) and rmse > 0 for *_, rmse in rows)
+
+
+def test_prediction_rows_are_exactly_the_scorable_test_rows(spark, sf001):
+    from quarry.plans import ratings_sql
+    from tests.conftest import assert_same_rows
+
+    scorable = duck(
+        sf001,
+        f"""WITH {ratings_sql.SPLIT_CTE},
+        tu AS (SELECT DISTINCT user_id FROM s WHERE fraction = 0.8 AND train AND usable),
+        ti AS (SELECT DISTINCT item_id FROM s WHERE fraction = 0.8 AND train AND usable)
+        SELECT user_id, item_id, rating, ts FROM s
+        WHERE fraction = 0.8 AND NOT train AND usable
+          AND user_id IN (SELECT user_id FROM tu) AND item_id IN (SELECT item_id FROM ti)""",
+    )
+    predictions = recommend.als_predictions(spark, sf001)
+    assert predictions.columns == ["user_id", "item_id", "rating", "ts", "prediction"]
+    assert dict(predictions.dtypes)["prediction"] == "float"
+    assert_same_rows(predictions.drop("prediction"), scorable)
