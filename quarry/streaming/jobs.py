@@ -128,7 +128,11 @@ def start_group_hourly(
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Requests per group and one-hour event-time window; late lines are always counted."""
+    """Requests per group and one-hour event-time window; late lines are always counted.
+
+    Times are wall-clock ``TIMESTAMP_NTZ`` values, so windows follow the clock as written in the
+    log; each window's counter is kept, and a line arriving hours late still updates it.
+    """
     parsed = parse_access_log(lines, columns=["host", "time"]).filter(F.col("time").isNotNull())
     tagged = weblog.tag_host_groups(parsed, rules)
     counts = tagged.groupBy("grp", F.window("time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
@@ -230,3 +234,13 @@ def read_latest_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current ``user_id, item_id, rating, ts`` per pair."""
     log = spark.read.schema(RATINGS_STORED_SCHEMA + ", batch_id BIGINT").parquet(out_dir)
     return latest_per_pair(log.drop("batch_id"))
+
+
+def compact_latest_ratings(spark: SparkSession, out_dir: str, snapshot_dir: str) -> DataFrame:
+    """Write the current winner of every pair to ``snapshot_dir`` as one table and read it back.
+
+    The merge log grows with every batch; a snapshot holds one row per pair.  A later stream can
+    start from the snapshot by merging it with newer batches, since the winner rule is a maximum.
+    """
+    read_latest_ratings(spark, out_dir).write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.schema(RATINGS_STORED_SCHEMA).parquet(snapshot_dir)

@@ -94,3 +94,13 @@ def test_ratings_stream_resumes_after_stop(spark, kind):
         assert_same_rows(jobs.read_ratings_ingest(spark, out), duck(data_dir, streams.RATINGS_STREAM_INGEST_SQL))
     else:
         assert_same_rows(jobs.read_latest_ratings(spark, out), duck(data_dir, streams.RATINGS_LATEST_UPSERT_SQL))
+
+
+def test_compacted_latest_ratings_equal_the_merge(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    work = tempfile.mkdtemp(prefix="quarry-stream-")
+    ratings = jobs.read_stream(spark, streams.table_glob(data_dir, "ratings"), RATINGS_SCHEMA)
+    q = jobs.start_latest_ratings(ratings, os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=True)
+    q.awaitTermination()
+    snapshot = jobs.compact_latest_ratings(spark, os.path.join(work, "out"), os.path.join(work, "snapshot"))
+    assert_same_rows(snapshot, duck(data_dir, streams.RATINGS_LATEST_UPSERT_SQL))
