@@ -27,13 +27,13 @@ from quarry.sources.tables import read_movies, read_ratings
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ratings, write the clean table and the quarantine; return the clean rows."""
     result = ingest_ratings(read_ratings(spark, data_dir), new_output_dir(spark, "ratings_ingest"))
-    return read_part(spark, result.kept_path, RATINGS_STORED_SCHEMA)
+    return read_part(spark, result.out_dir, RATINGS_STORED_SCHEMA)
 
 
 def movies_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue, quarantining missing or repeated ids; return the kept films."""
     result = ingest_movies(read_movies(spark, data_dir), new_output_dir(spark, "movies_ingest"))
-    return read_part(spark, result.kept_path, MOVIES_STORED_SCHEMA)
+    return read_part(spark, result.out_dir, MOVIES_STORED_SCHEMA)
 
 
 def ratings_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def tune_als(
     missing from the other two folds are dropped before scoring.
     """
     n_rows = train.count()
-    als = M.als_estimator(M.ALS_1, seed, M.als_blocks(n_rows * (folds - 1) // folds, max(ranks)))
+    als = M.als_estimator(M.ALS_1, seed, M.als_blocks(n_rows * (folds - 1) // folds, max(ranks), train.sparkSession))
     grid = (
         ParamGridBuilder()
         .addGrid(als.rank, list(ranks))

@@ -30,7 +30,7 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log, write kept rows and the raw-line quarantine, and return the kept rows."""
     result = ingest_access_log(read_access_log(spark, data_dir), new_output_dir(spark, "log_ingest"))
-    return read_part(spark, result.kept_path, LOG_STORED_SCHEMA).select(*weblog.PARSED_COLUMNS)
+    return read_part(spark, result.out_dir, LOG_STORED_SCHEMA).select(*weblog.PARSED_COLUMNS)
 
 
 def log_unparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
