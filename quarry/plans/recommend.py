@@ -209,19 +209,20 @@ def user_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes of the three largest taste segments at each split."""
+    """Sizes of the three largest taste segments at each split, written as a table."""
     sizes = SEG.cluster_sizes(user_cluster_assignments(spark, data_dir))
-    return SEG.top_clusters(sizes, 3)
+    return _once(spark, "user_segments", data_dir, lambda: SEG.top_clusters(sizes, 3))
 
 
 def als_segment_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top five genres of the largest learned segment, in the train and test part of each split."""
+    """Top five genres of the largest learned segment per split part, written as a table."""
     assignments = user_cluster_assignments(spark, data_dir)
     largest = SEG.largest_cluster(SEG.cluster_sizes(assignments))
     members = SEG.cluster_members(assignments, largest)
     ratings = read_ratings(spark, data_dir)
     cutoffs = S.split_cutoffs(ratings, S.FRACTIONS)
-    return SEG.segment_top_genres(ratings, cutoffs, members, G.item_genres(read_movies(spark, data_dir)))
+    genres = SEG.segment_top_genres(ratings, cutoffs, members, G.item_genres(read_movies(spark, data_dir)))
+    return _once(spark, "segment_top_genres", data_dir, lambda: genres)
 
 
 def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,16 @@ def log_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.duplicate_lines(read_access_log(spark, data_dir))
 
 
+def written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the result table ``name`` below the shared folder and read it back."""
+    path = new_output_dir(spark, name)
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def log_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per university group under the total rules (no dot required before ``ac``)."""
-    return weblog.requests_by_group(parsed_log(spark, data_dir, ["host"]), TOTAL_RULES)
+    """Requests per university group under the total rules (no dot required before ``ac``); written as a table."""
+    return written(spark, "group_totals", weblog.requests_by_group(parsed_log(spark, data_dir, ["host"]), TOTAL_RULES))
 
 
 def log_suffix_filter(spark: SparkSession, data_dir: str, suffix: str = ".edu") -> DataFrame:
@@ -79,8 +86,8 @@ def log_host_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_host_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine busiest hosts per group, an ``Others`` row and each row's share of the group."""
-    return weblog.host_share(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9)
+    """Nine busiest hosts per group, an ``Others`` row and each row's share; written as a table."""
+    return written(spark, "host_share", weblog.host_share(parsed_log(spark, data_dir, ["host"]), RANKING_RULES, 9))
 
 
 def log_institution_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +111,18 @@ def log_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_top_institution_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense day-by-hour grid for each group's top institution, quiet hours as 0."""
+    """Dense day-by-hour grid for each group's top institution, quiet hours as 0; written as a table."""
+    return written(spark, "activity_grid", activity_grid(spark, data_dir))
+
+
+def activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense day-by-hour grid, not yet written."""
     return weblog.dense_day_hour_grid(log_day_hour_counts(spark, data_dir))
 
 
 def log_activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity grid with one row per hour and one column per day of month."""
-    return weblog.day_hour_matrix(log_top_institution_activity(spark, data_dir))
+    return weblog.day_hour_matrix(activity_grid(spark, data_dir))
 
 
 def log_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
