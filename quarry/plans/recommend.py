@@ -110,7 +110,7 @@ def tune_als(
     train: DataFrame,
     folds: int = 3,
     seed: int = M.SEED,
-    parallelism: int = 4,
+    parallelism: int | None = None,
     ranks=M.TUNING_RANKS,
     iters=M.TUNING_ITERS,
     regs=M.TUNING_REGS,
@@ -118,10 +118,16 @@ def tune_als(
     """``(rank, max_iter, reg_param, mean fold RMSE)`` for every setting of the tuning grid.
 
     Folds are seeded random thirds of the training rows; each fold's rows whose user or film is
-    missing from the other two folds are dropped before scoring.
+    missing from the other two folds are dropped before scoring.  Unless ``parallelism`` is
+    given, as many settings are fitted at once as the cluster has room for beside each fit's
+    blocks: many small fits side by side, one full-width fit at a time on large data.
     """
     n_rows = train.count()
-    als = M.als_estimator(M.ALS_1, seed, M.als_blocks(n_rows * (folds - 1) // folds, max(ranks), train.sparkSession))
+    blocks = M.als_blocks(n_rows * (folds - 1) // folds, max(ranks), train.sparkSession)
+    if parallelism is None:
+        cores = max(1, train.sparkSession.sparkContext.defaultParallelism)
+        parallelism = max(1, min(8, cores // blocks))
+    als = M.als_estimator(M.ALS_1, seed, blocks)
     grid = (
         ParamGridBuilder()
         .addGrid(als.rank, list(ranks))
