@@ -4,7 +4,7 @@ A suffix matters only up to its first ``width`` bytes: a byte goes if it lies in
 ``width`` bytes that also starts anywhere else.  The suffixes of all texts are far more than fit
 in memory or in one sort, so they are settled bucket by bucket:
 
-* **Cover sample.**  Each suffix looks at the short strings that start in its next ``5/8 width``
+* **Cover sample.**  Each suffix looks at the short strings that start in its next ``3/8 width``
   bytes, and the place of the one with the least digest is sampled (the first, if equal).  Only the
   suffix's first ``width`` bytes decide where that is.  So two suffixes that tie over ``width``
   bytes meet sample positions at the same distance, which is what a difference cover is for.
@@ -31,8 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.components import stored
+from quarry.llm.filters import member_test
 from quarry.llm.text import Digests, blocks, text_bytes
-from quarry.session import new_output_dir
 
 WIDTH = 400
 _PLACE = np.uint64(2**32 - 1)
@@ -41,7 +42,7 @@ _ROW, _SETTLED, _OPEN, _STARTS, _KEPT, _SPANS = "_row", "_settled", "_open", "_s
 
 def suffix_runs(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Runs of suffixes that share a cover sample: first start, end, bucket rank and rank of the whole run."""
-    reach = max(1, width * 5 // 8)
+    reach = max(1, width * 3 // 8)
     digests = Digests(data)
     sample = digests.rolling(width - reach + 1)
     # The least digest of each `reach` neighbours, by doubling; the position breaks ties.
@@ -98,6 +99,17 @@ def _runs(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _in_buckets(runs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The runs whose bucket may be among the given ones."""
+    wanted = member_test(buckets)
+
+    def rows(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column("bucket").to_numpy())))
+
+    return runs.mapInArrow(rows, runs.schema)
+
+
 def _edge_suffixes(texts: DataFrame, width: int) -> DataFrame:
     """Every suffix in the open runs of a text: its rank over ``width`` bytes and its start."""
     schema = pa.schema([(n, pa.int64()) for n in ("rank", "row", "start")])
@@ -151,16 +163,12 @@ def _cut(texts: DataFrame, width: int) -> DataFrame:
 
 def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Add ``kept`` (the bytes left of ``text``) and ``n_spans`` (the number of removed runs)."""
-    spark = documents.sparkSession
     texts = documents.drop(_KEPT, _SPANS).withColumn(_ROW, F.xxhash64(*[F.col(f"`{c}`") for c in ("doc_id", "text")]))
 
-    path = new_output_dir(spark, "suffix-runs")
-    _runs(texts, width).write.parquet(path)
-    runs = spark.read.parquet(path)
-    shared = runs.groupBy("bucket").agg(F.sum("n").alias("held")).where("held > 1").select("bucket")
-    path = new_output_dir(spark, "shared-runs")
-    runs.join(shared, "bucket").write.parquet(path)
-    shared = spark.read.parquet(path)
+    runs = stored(_runs(texts, width), "suffix-runs")
+    buckets = runs.groupBy("bucket").agg(F.sum("n").alias("held")).where("held > 1").select("bucket")
+    buckets = stored(buckets, "shared-buckets")
+    shared = stored(_in_buckets(runs, buckets).join(buckets, "bucket"), "shared-runs")
 
     tied = shared.groupBy("bucket", "whole").agg(F.sum("n").alias("copies"), F.min("row").alias("first_row"))
     edges = tied.where("copies = 1").select("bucket").distinct().withColumn("has_edge", F.lit(True))
