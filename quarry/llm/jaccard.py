@@ -9,7 +9,7 @@ Texts with equal sets form one class from the start, so thousands of copies cost
    found in two prefixes matter from here on.
 3. The global order is cut into fragments.  Each set is stored as one segment per fragment; a
    pair's partial overlaps are counted fragment by fragment and summed.
-4. Two rounds compare each set only with its next neighbours under a shingle and join what links.
+4. Two rounds compare each set only with its next neighbour under a shingle and join what links.
    The last round compares every remaining pair of sets that share a prefix shingle and are not
    in one component yet.  No link between components is missed, and a large group of near copies
    never expands into all its pairs.
@@ -36,7 +36,6 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 FRAGMENTS = 4
 COUNT_BITS = 18  # the order's count table has 2**18 cells
-NEIGHBOURS = 2
 
 _ROW, _EXTRA = "_row", "_extra"
 
@@ -126,8 +125,8 @@ def _prefixes(documents: DataFrame, order: GlobalOrder, words: int, percent: int
     )
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """(shingle, set_id) for prefix shingles that more than one set may hold."""
+def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, set_id, n) where another set of a fitting size has the same shingle in its prefix."""
     common = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1")
     common = stored(common.select("shingle"), "shared-shingles")
     may_share = member_test(common)
@@ -138,22 +137,29 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
             shingle = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             kept = may_share(shingle)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingle[kept]), batch.column("set_id").take(pa.array(row[kept]))], ["shingle", "set_id"]
-            )
+            own = batch.select(["set_id", "n"]).take(pa.array(row[kept]))
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[kept]), *own.columns], ["shingle", "set_id", "n"])
 
-    postings = sets.where("size(prefix) > 0").select("set_id", "prefix").mapInArrow(rows, "shingle long, set_id long")
-    return postings.join(common, "shingle").distinct()
+    postings = sets.where("size(prefix) > 0").select("set_id", "n", "prefix")
+    postings = postings.mapInArrow(rows, "shingle long, set_id long, n long").join(common, "shingle").distinct()
+    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
+    postings = postings.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
+    return postings.where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").drop("less", "more")
 
 
 def _segments(documents: DataFrame, set_ids: DataFrame, words: int, order: GlobalOrder) -> DataFrame:
-    """The given sets, cut into one segment per fragment of the global order."""
+    """The given sets and few others, cut into one segment per fragment of the global order.
+
+    Texts with equal sets may give the same segment more than once.
+    """
     wanted = member_test(set_ids)
 
     def rows(batches):
         for block, text, digest in _sets(batches, words):
             set_id, size = _set_ids(text, digest, block.num_rows)
-            needed = wanted(set_id) & (size > 0)
+            new = np.zeros(len(size), bool)
+            new[np.unique(set_id, return_index=True)[1]] = True
+            needed = new & wanted(set_id)
             text, digest = text[needed[text]], digest[needed[text]]
             group = text * FRAGMENTS + order.fragment(digest)
             ranked = np.argsort(group, kind="stable")
@@ -167,17 +173,25 @@ def _segments(documents: DataFrame, set_ids: DataFrame, words: int, order: Globa
             ]
             yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "fragment", "segment"])
 
-    found = documents.select("text").mapInArrow(rows, "set_id long, n long, fragment int, segment array<long>")
-    return found.join(set_ids, "set_id", "left_semi").dropDuplicates(["set_id", "fragment"])
+    return documents.select("text").mapInArrow(rows, "set_id long, n long, fragment int, segment array<long>")
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs whose partial overlaps add up to the threshold."""
+    wanted = member_test(pairs.select("a").union(pairs.select("b")))
+
+    def rows(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column("set_id").to_numpy())))
+
+    segments = segments.mapInArrow(rows, segments.schema)
     left = segments.selectExpr("set_id a", "n n_a", "fragment", "segment of_a")
     right = segments.selectExpr("set_id b", "n n_b", "fragment", "segment of_b")
-    overlap = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
-    overlap = overlap.agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"))
-    return overlap.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
+    partial = F.size(F.array_intersect("of_a", "of_b"))
+    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment")
+    overlaps = overlaps.agg(F.max(partial).alias("partial")).groupBy("a", "b", "n_a", "n_b")
+    overlaps = overlaps.agg(F.sum("partial").alias("common"))
+    return overlaps.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
 
 
 def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
@@ -188,14 +202,10 @@ def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _neighbour_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each set with the next sets that share a shingle, in an order of its own for every shingle and turn."""
+    """Each set with the next one that has the shingle, in an order of its own for every shingle and turn."""
     order = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", "shingle", F.lit(turn)), "set_id")
-    me = F.struct("set_id", "n", "root")
-    ahead = members.withColumn("next", F.array(*[F.lead(me, k).over(order) for k in range(1, NEIGHBOURS + 1)]))
-    ahead = ahead.withColumn("next", F.explode("next")).where("next is not null")
-    return _pairs(
-        ahead.selectExpr("set_id", "n", "root", "next.set_id other", "next.n other_n", "next.root other_root"), percent
-    )
+    following = {"other": "set_id", "other_n": "n", "other_root": "root"}
+    return _pairs(members.withColumns({k: F.lead(v).over(order) for k, v in following.items()}), percent)
 
 
 def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -214,11 +224,9 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
     """Each document's row key, doc_id, set size n and its component's root; no root without words."""
     order = _global_order(documents, words)
     sets = stored(_prefixes(documents, order, words, percent), "shingle-sets")
-    postings = stored(_shared_postings(sets), "shared-postings")
+    postings = stored(_shared_postings(sets, percent), "shared-postings")
     candidates = stored(postings.select("set_id").distinct(), "candidate-sets")
     segments = stored(_segments(documents, candidates, words, order), "set-segments")
-    sizes = segments.select("set_id", "n").distinct()
-    postings = stored(postings.join(sizes, "set_id"), "sized-postings")
 
     links, tested, roots = None, None, None
     for turn in range(3):
