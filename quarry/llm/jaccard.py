@@ -7,9 +7,11 @@ Texts with equal sets form one class from the start, so thousands of copies cost
    over the whole corpus; a count that is too high only costs time.
 2. Sets that link share a shingle among the first quarter of each (the prefix).  Only shingles
    found in two prefixes matter from here on.
-3. The global order is cut into fragments.  Each set is stored as one segment per fragment; a
+3. Each set has a bitmap of ``PARITY_BITS`` bits: whether it holds an odd number of shingles of
+   each cell.  Bits that differ bound the overlap of a pair from above, which rules out most pairs.
+4. The global order is cut into fragments.  Each set is stored as one segment per fragment; a
    pair's partial overlaps are counted fragment by fragment and summed.
-4. Two rounds compare each set only with its next neighbour under a shingle and join what links.
+5. Two rounds compare each set only with its next neighbour under a shingle and join what links.
    The last round compares every remaining pair of sets that share a prefix shingle and are not
    in one component yet.  No link between components is missed, and a large group of near copies
    never expands into all its pairs.
@@ -37,6 +39,7 @@ THRESHOLD_PERCENT = 75
 FRAGMENTS = 4
 COUNT_BITS = 18  # the order's count table has 2**18 cells
 
+PARITY_BITS = 1024
 _ROW, _EXTRA = "_row", "_extra"
 
 Sets = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
@@ -116,12 +119,15 @@ def _prefixes(documents: DataFrame, order: GlobalOrder, words: int, percent: int
             wanted = np.where(new & (size > 0), size - -(-size * percent // 100) + 1, 0)
             kept = place < wanted[text]
             prefix = _lists(digest[ranked][kept].view(np.int64), wanted)
+            cell = text * PARITY_BITS + (digest % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = (np.bincount(cell, minlength=len(size) * PARITY_BITS) % 2).astype(np.uint8)
+            parity = _lists(np.packbits(odd).view(np.int64), np.full(len(size), PARITY_BITS // 64))
             own = [block.column(_ROW), block.column("doc_id")]
-            columns = [*own, pa.array(set_id, mask=size == 0), pa.array(size), prefix]
-            yield pa.RecordBatch.from_arrays(columns, [_ROW, "doc_id", "set_id", "n", "prefix"])
+            columns = [*own, pa.array(set_id, mask=size == 0), pa.array(size), prefix, parity]
+            yield pa.RecordBatch.from_arrays(columns, [_ROW, "doc_id", "set_id", "n", "prefix", "parity"])
 
     return documents.select(_row_key(), F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, f"{_ROW} long, doc_id long, set_id long, n long, prefix array<long>"
+        rows, f"{_ROW} long, doc_id long, set_id long, n long, prefix array<long>, parity array<long>"
     )
 
 
@@ -176,15 +182,17 @@ def _segments(documents: DataFrame, set_ids: DataFrame, words: int, order: Globa
     return documents.select("text").mapInArrow(rows, "set_id long, n long, fragment int, segment array<long>")
 
 
-def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose partial overlaps add up to the threshold."""
-    wanted = member_test(pairs.select("a").union(pairs.select("b")))
+def _able_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow a link."""
+    for side in ("a", "b"):
+        pairs = pairs.join(bitmaps.toDF(side, f"n_{side}", f"parity_{side}"), side)
+    differ = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    pairs = pairs.withColumn("most", (F.col("n_a") + F.col("n_b") - F.aggregate(differ, F.lit(0), lambda t, x: t + x)) / 2)
+    return pairs.where(f"100 * most >= {percent} * (n_a + n_b - most)").select("a", "b")
 
-    def rows(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(wanted(batch.column("set_id").to_numpy())))
 
-    segments = segments.mapInArrow(rows, segments.schema)
+def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose partial overlaps add up to the threshold."""
     left = segments.selectExpr("set_id a", "n n_a", "fragment", "segment of_a")
     right = segments.selectExpr("set_id b", "n n_b", "fragment", "segment of_b")
     partial = F.size(F.array_intersect("of_a", "of_b"))
@@ -225,8 +233,8 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
     order = _global_order(documents, words)
     sets = stored(_prefixes(documents, order, words, percent), "shingle-sets")
     postings = stored(_shared_postings(sets, percent), "shared-postings")
-    candidates = stored(postings.select("set_id").distinct(), "candidate-sets")
-    segments = stored(_segments(documents, candidates, words, order), "set-segments")
+    bitmaps = sets.join(postings.select("set_id").distinct(), "set_id").select("set_id", "n", "parity").distinct()
+    bitmaps = stored(bitmaps, "set-bitmaps")
 
     links, tested, roots = None, None, None
     for turn in range(3):
@@ -237,8 +245,10 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
         pairs = _neighbour_pairs(members, percent, turn) if turn < 2 else _remaining_pairs(members, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
+        pairs = stored(_able_pairs(pairs, bitmaps, percent), "candidate-pairs")
         tested = pairs if tested is None else tested.union(pairs)
+        able = pairs.select("a").union(pairs.select("b"))
+        segments = stored(_segments(documents, able, words, order), "set-segments")
         found = _links(pairs, segments, percent)
         links = found if links is None else found.union(roots.toDF("a", "b"))
         roots = components(links)
