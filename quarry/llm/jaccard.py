@@ -11,7 +11,7 @@ Texts with equal sets form one class from the start, so thousands of copies cost
    each cell.  Bits that differ bound the overlap of a pair from above, which rules out most pairs.
 4. The global order is cut into fragments.  Each set is stored as one segment per fragment; a
    pair's partial overlaps are counted fragment by fragment and summed.
-5. Two rounds compare each set only with its next neighbour under a shingle and join what links.
+5. A few rounds compare each set only with its next neighbour under a shingle and join what links.
    The last round compares every remaining pair of sets that share a prefix shingle and are not
    in one component yet.  No link between components is missed, and a large group of near copies
    never expands into all its pairs.
@@ -40,6 +40,7 @@ FRAGMENTS = 4
 COUNT_BITS = 18  # the order's count table has 2**18 cells
 
 PARITY_BITS = 1024
+TURNS = 3
 _ROW, _EXTRA = "_row", "_extra"
 
 Sets = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
@@ -210,8 +211,8 @@ def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _neighbour_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each set with the next one that has the shingle, in an order of its own for every shingle and turn."""
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", "shingle", F.lit(turn)), "set_id")
+    """Each set with the next one that has the shingle, in an order of its own for every turn."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id")
     following = {"other": "set_id", "other_n": "n", "other_root": "root"}
     return _pairs(members.withColumns({k: F.lead(v).over(order) for k, v in following.items()}), percent)
 
@@ -237,12 +238,12 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
     bitmaps = stored(bitmaps, "set-bitmaps")
 
     links, tested, roots = None, None, None
-    for turn in range(3):
+    for turn in range(TURNS + 1):
         members = postings.withColumn("root", F.col("set_id"))
         if roots is not None:
             members = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
             members = members.withColumn("root", F.coalesce("root", "set_id"))
-        pairs = _neighbour_pairs(members, percent, turn) if turn < 2 else _remaining_pairs(members, percent)
+        pairs = _neighbour_pairs(members, percent, turn) if turn < TURNS else _remaining_pairs(members, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(_able_pairs(pairs, bitmaps, percent), "candidate-pairs")
