@@ -211,8 +211,10 @@ def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _neighbour_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each set with the next one that has the shingle, in an order of its own for every turn."""
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id")
+    """Each set with the next one that has the shingle, in a random order."""
+    # The first order is the same for all shingles, so that most groups join by few pairs.
+    key = F.xxhash64("set_id", F.lit(turn), *(["shingle"] if turn else []))
+    order = Window.partitionBy("shingle").orderBy(key, "set_id")
     following = {"other": "set_id", "other_n": "n", "other_root": "root"}
     return _pairs(members.withColumns({k: F.lead(v).over(order) for k, v in following.items()}), percent)
 
