@@ -25,9 +25,9 @@ STAMP_PATTERN = (
 # Text between the first and the last double quote.
 REQUEST_PATTERN = r'(?s)^[^"]*"(.*)"'
 # An optionally signed decimal integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Unsigned decimal digits, the only byte count a well-formed line carries besides '-'.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def log_host(line: Column) -> Column:
@@ -35,15 +35,6 @@ def log_host(line: Column) -> Column:
     return F.nullif(F.regexp_extract(line, HOST_PATTERN, 1), F.lit(""))
 
 
-def log_time_text(line: Column) -> Column:
-    """The text after the first ``[`` up to the next ``]``; empty when there is none."""
-    open_at = F.instr(line, "[")
-    close_at = F.call_function("locate", F.lit("]"), line, open_at + 1)
-    return F.when((open_at > 0) & (close_at > 0), F.substr(line, open_at + 1, close_at - open_at - 1)).otherwise(
-        F.lit("")
-    )
-
-
 def log_stamp_text(line: Column) -> Column:
     """At most the first 20 characters of the bracketed time text (the part that is parsed)."""
     open_at = F.instr(line, "[")

@@ -85,10 +85,9 @@ def genre_mean_ratings(ratings: DataFrame, genres: DataFrame) -> DataFrame:
 def approx_distinct_raters(ratings: DataFrame, genres: DataFrame, threshold: float = HIGH_RATING, rsd: float = 0.01) -> DataFrame:
     """``genre, users``: estimated distinct users with a high rating in each genre.
 
-    Ratings are reduced to distinct (film, user) pairs first, then a HyperLogLog sketch per genre
-    is merged across partitions.
+    A HyperLogLog sketch per genre is merged across partitions; repeated ratings do not change it.
     """
-    pairs = high_ratings(ratings, threshold).filter(F.col("item_id").isNotNull()).select("item_id", "user_id").distinct()
+    pairs = high_ratings(ratings, threshold).filter(F.col("item_id").isNotNull()).select("item_id", "user_id")
     return pairs.join(genres, "item_id", "inner").groupBy("genre").agg(
         F.approx_count_distinct("user_id", rsd).alias("users")
     )

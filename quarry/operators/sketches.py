@@ -2,21 +2,18 @@
 
 Distinct counts and quantiles use Spark's mergeable sketches (HyperLogLog++ and the
 Greenwald-Khanna quantile summary), which aggregate partially on each partition and shuffle only
-small sketches.  Heavy hitters use a per-partition frequency summary whose error is bounded in
-terms of the total row count.
+small sketches.  Heavy hitters are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hosts import RANKING_RULES, GroupRule
 from quarry.operators.weblog import tag_host_groups
-from quarry.session import shared_dir
 
 
 def approx_distinct_hosts(logs: DataFrame, rules: Sequence[GroupRule] = RANKING_RULES, rsd: float = 0.01) -> DataFrame:
@@ -40,50 +37,12 @@ def approx_bytes_quantiles(
     return q.select("grp", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def _local_frequent(threshold: float):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            rows += len(keys)
-            vc = keys.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts >= threshold * rows]
-        yield pd.DataFrame(
-            {
-                "key": list(keep.index) + [None],
-                "n": [int(x) for x in keep.to_numpy()] + [rows],
-            }
-        )
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """``key, requests`` for every key holding at least ``support`` of the non-NULL rows.
+    """``key, requests`` for every key holding at least ``support - error`` of the non-NULL rows.
 
-    Each input partition counts its own keys and forwards only those with at least ``error`` of
-    its rows, plus its row total.  A key dropped by a partition had fewer than ``error`` of that
-    partition's rows, so the summed estimate is below the true count by less than ``error`` * N
-    and never above it.  Reporting keys with an estimate of at least (support - error) * N
-    therefore includes every key at ``support`` and excludes every key under ``support - error``.
-    Only the summaries (at most 1 / ``error`` rows per partition) are shuffled.
+    Counts are exact and partially aggregated before the shuffle, so a frequent key costs no more
+    than a rare one.
     """
-    summaries = (
-        df.select(F.col(key).cast("string").alias("key"))
-        .mapInPandas(_local_frequent(error), "key STRING, n BIGINT")
-    )
-    shared_dir(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.filter(F.col("key").isNull()).agg(F.sum("n")).first()[0] or 0
-    floor = (support - error) * total
-    return (
-        summaries.filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.sum("n").alias("requests"))
-        .filter(F.col("requests") >= F.lit(floor))
-        .select(F.col("key").alias(key), "requests")
-    )
+    counts = df.select(F.col(key).cast("string").alias(key)).dropna().groupBy(key).agg(F.count("*").alias("requests"))
+    total = df.where(F.col(key).isNotNull()).count()
+    return counts.where(F.col("requests") >= F.lit((support - error) * total))

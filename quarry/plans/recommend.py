@@ -2,13 +2,12 @@
 
 Each job is a function of ``(spark, data_dir)``.  Fitted-model outputs that several jobs share
 (user factors and cluster assignments of the rank-10 model, the tuning table) are written once
-per Spark application below the shared checkpoint folder and read back by later jobs, so
+per Spark application and state of the input files below the shared checkpoint folder and read back by later jobs, so
 asking for the segment sizes after the assignments does not fit the models again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,19 +25,25 @@ from quarry.session import new_output_dir, shared_dir
 from quarry.sources.files import write_table
 from quarry.sources.tables import read_movies, read_ratings
 
-_WRITTEN: dict[tuple[str, str], str] = {}
+_WRITTEN: dict[tuple[str, ...], str] = {}
+
+
+def _key(spark: SparkSession, name: str, data_dir: str) -> tuple[str, ...]:
+    """Identifies a result by application, job and the state of the input files."""
+    state = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_ratings(spark, data_dir).select(*state).union(read_movies(spark, data_dir).select(*state)).distinct()
+    digest = files.agg(F.sum(F.xxhash64(*files.columns) % 2**40)).first()[0]
+    return spark.sparkContext.applicationId, name, data_dir, str(digest)
 
 
 def _once(spark: SparkSession, name: str, data_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build ``name`` for ``data_dir`` once per application, write it, and read it back."""
-    key = (spark.sparkContext.applicationId, f"{name}:{data_dir}")
-    path = _WRITTEN.get(key)
-    if path is None:
-        digest = hashlib.sha1(f"{name}:{data_dir}".encode()).hexdigest()[:12]
-        path = f"{shared_dir(spark)}/quarry/{name}-{digest}"
+    """Build and write ``name`` once per application and state of the input; read it back."""
+    key = _key(spark, name, data_dir)
+    if key not in _WRITTEN:
+        path = new_output_dir(spark, name)
         write_table(build(), path)
         _WRITTEN[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(_WRITTEN[key])
 
 
 def als_scored_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +78,11 @@ def evaluate_presets(
         train = M.training_rows(ratings, cutoff).persist()
         test = ratings.filter(S.usable() & S.is_test(F.col("ts"), cutoff)).select(*S.RATING_COLUMNS).persist()
         try:
-            n_train = M.check_id_range(train)
+            M.check_id_range(train)
             n_test = test.count()
             rows = []
             for preset in presets:
-                model = M.fit_als(train, preset, seed, check_ids=False, n_rows=n_train)
+                model = M.fit_als(train, preset, seed, check_ids=False)
                 m = M.error_metrics(M.predict_ratings(model, test)).first()
                 rows.append((preset.name, float(fraction), n_test, m["n_scored"], m["rmse"], m["mse"], m["mae"]))
             return rows
@@ -110,7 +115,7 @@ def tune_als(
     train: DataFrame,
     folds: int = 3,
     seed: int = M.SEED,
-    parallelism: int | None = None,
+    parallelism: int = 4,
     ranks=M.TUNING_RANKS,
     iters=M.TUNING_ITERS,
     regs=M.TUNING_REGS,
@@ -118,16 +123,11 @@ def tune_als(
     """``(rank, max_iter, reg_param, mean fold RMSE)`` for every setting of the tuning grid.
 
     Folds are seeded random thirds of the training rows; each fold's rows whose user or film is
-    missing from the other two folds are dropped before scoring.  Unless ``parallelism`` is
-    given, as many settings are fitted at once as the cluster has room for beside each fit's
-    blocks: many small fits side by side, one full-width fit at a time on large data.
+    missing from the other two folds are dropped before scoring.  ``parallelism`` settings are
+    fitted at once.
     """
-    n_rows = train.count()
-    blocks = M.als_blocks(n_rows * (folds - 1) // folds, max(ranks), train.sparkSession)
-    if parallelism is None:
-        cores = max(1, train.sparkSession.sparkContext.defaultParallelism)
-        parallelism = max(1, min(8, cores // blocks))
-    als = M.als_estimator(M.ALS_1, seed, blocks)
+    shared_dir(train.sparkSession)
+    als = M.als_estimator(M.ALS_1, seed)
     grid = (
         ParamGridBuilder()
         .addGrid(als.rank, list(ranks))
@@ -195,8 +195,7 @@ def _factors_and_clusters(spark: SparkSession, data_dir: str, k: int = 20) -> tu
         for _, _, cached in parts:
             cached.unpersist()
 
-    key = (spark.sparkContext.applicationId, f"user_clusters:{data_dir}")
-    if key not in _WRITTEN:
+    if _key(spark, "user_clusters", data_dir) not in _WRITTEN:
         fit_all()
     return (
         _once(spark, "user_factors", data_dir, lambda: None),

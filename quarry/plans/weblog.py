@@ -189,7 +189,7 @@ def log_gzip_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw log as gzip text files and read the lines back."""
     path = new_output_dir(spark, "log_gzip")
     write_log_text(read_access_log(spark, data_dir), path, "gzip")
-    return read_log_lines(spark, path)
+    return read_log_lines(spark, path, "\n")
 
 
 def write_log_by_day(kept: DataFrame, table_path: str) -> DataFrame:

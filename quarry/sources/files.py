@@ -19,13 +19,14 @@ def write_log_text(lines: DataFrame, path: str, compression: str = "gzip", value
     ).text(path)
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read plain or compressed text files as ``value STRING``, one row per line.
 
     Gzip files cannot be split, so each file is one task; write many files (or repartition after
-    reading a single large file) to keep the following stages parallel.
+    reading a single large file) to keep the following stages parallel.  Lines end in any usual
+    line break unless ``line_sep`` names one; files of this library end theirs in a line feed.
     """
-    return spark.read.schema(ACCESS_LOG_SCHEMA).text(path)
+    return spark.read.schema(ACCESS_LOG_SCHEMA).text(path, lineSep=line_sep)
 
 
 # NULL marker of CSV exports; an empty string is written as "" and stays distinct from NULL.
