@@ -18,9 +18,9 @@ def member_test(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """
     cell = F.shiftrightunsigned(ids[0], 64 - FILTER_BITS)
     cells = ids.select(F.shiftright(cell, 6).alias("word"), (cell % 64).cast("int").alias("bit"))
-    table = cells.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    table = cells.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[table["word"].to_numpy(int)] = table["bits"].to_numpy(np.int64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
     shared = ids.sparkSession.sparkContext.broadcast(bits)
 
     def test(values: np.ndarray) -> np.ndarray:

@@ -94,7 +94,7 @@ def _global_order(documents: DataFrame, words: int) -> GlobalOrder:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(cells[found])], ["cell", "n"])
 
     counts = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = counts.orderBy("cell").toPandas()  # at most 2**18 rows
+    table = counts.orderBy("cell").toArrow()  # at most 2**18 rows
     return GlobalOrder(table["cell"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
 
 
