@@ -95,7 +95,7 @@ def _global_order(documents: DataFrame, words: int) -> GlobalOrder:
 
     counts = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     table = counts.orderBy("cell").toArrow()  # at most 2**18 rows
-    return GlobalOrder(table["cell"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
+    return GlobalOrder(table["cell"].to_numpy(), table["n"].to_numpy())
 
 
 def _lists(values: np.ndarray, size: np.ndarray) -> pa.Array:
