@@ -7,8 +7,9 @@ Texts with equal sets form one class from the start, so thousands of copies cost
    over the whole corpus; a count that is too high only costs time.
 2. Sets that link share a shingle among the first quarter of each (the prefix).  Only shingles
    found in two prefixes matter from here on.
-3. Each set has a bitmap of ``PARITY_BITS`` bits: whether it holds an odd number of shingles of
-   each cell.  Bits that differ bound the overlap of a pair from above, which rules out most pairs.
+3. Each set has a bitmap of at least two bits per shingle: whether it holds an odd number of
+   shingles of each cell.  Bits that differ bound the overlap of a pair from above, which rules out
+   most pairs, of long texts too.
 4. The global order is cut into fragments.  Each set is stored as one segment per fragment; a
    pair's partial overlaps are counted fragment by fragment and summed.
 5. A few rounds compare each set only with its next neighbour under a shingle and join what links.
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components, stored
@@ -39,7 +40,7 @@ THRESHOLD_PERCENT = 75
 FRAGMENTS = 4
 COUNT_BITS = 18  # the order's count table has 2**18 cells
 
-PARITY_BITS = 1024
+PARITY_BITS = 1024  # of the shortest bitmaps; longer ones have a power of two times as many
 TURNS = 3
 _ROW, _EXTRA = "_row", "_extra"
 
@@ -102,6 +103,14 @@ def _lists(values: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(values))
 
 
+def _parities(text: np.ndarray, digest: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each row, which cells hold an odd number of its shingles, packed into integers."""
+    bits = PARITY_BITS << np.ceil(np.log2(np.maximum(1, 2 * size / PARITY_BITS))).astype(np.int64)
+    cell = (np.cumsum(bits) - bits)[text] + (digest % bits[text].astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=bits.sum()) % 2).astype(np.uint8)
+    return _lists(np.packbits(odd).view(np.int64), bits // 64)
+
+
 def _row_key():
     return F.xxhash64("doc_id", "text").alias(_ROW)
 
@@ -120,9 +129,7 @@ def _prefixes(documents: DataFrame, order: GlobalOrder, words: int, percent: int
             wanted = np.where(new & (size > 0), size - -(-size * percent // 100) + 1, 0)
             kept = place < wanted[text]
             prefix = _lists(digest[ranked][kept].view(np.int64), wanted)
-            cell = text * PARITY_BITS + (digest % np.uint64(PARITY_BITS)).astype(np.int64)
-            odd = (np.bincount(cell, minlength=len(size) * PARITY_BITS) % 2).astype(np.uint8)
-            parity = _lists(np.packbits(odd).view(np.int64), np.full(len(size), PARITY_BITS // 64))
+            parity = _parities(text, digest, size)
             own = [block.column(_ROW), block.column("doc_id")]
             columns = [*own, pa.array(set_id, mask=size == 0), pa.array(size), prefix, parity]
             yield pa.RecordBatch.from_arrays(columns, [_ROW, "doc_id", "set_id", "n", "prefix", "parity"])
@@ -183,11 +190,23 @@ def _segments(documents: DataFrame, set_ids: DataFrame, words: int, order: Globa
     return documents.select("text").mapInArrow(rows, "set_id long, n long, fragment int, segment array<long>")
 
 
+def _xor(x: Column, y: Column) -> Column:
+    return x.bitwiseXOR(y)
+
+
+def _folded(parity: str, words: Column) -> Column:
+    """A bitmap in fewer, larger cells, so that it compares with one of ``words`` integers."""
+    starts = F.sequence(words + 1, F.size(parity), words)
+    folded = F.aggregate(starts, F.slice(parity, 1, words), lambda x, i: F.zip_with(x, F.slice(parity, i, words), _xor))
+    return F.when(F.size(parity) > words, folded).otherwise(F.col(parity))
+
+
 def _able_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """The pairs whose bitmaps allow a link."""
     for side in ("a", "b"):
         pairs = pairs.join(bitmaps.toDF(side, f"n_{side}", f"parity_{side}"), side)
-    differ = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    words = F.least(F.size("parity_a"), F.size("parity_b"))
+    differ = F.zip_with(_folded("parity_a", words), _folded("parity_b", words), lambda x, y: F.bit_count(_xor(x, y)))
     pairs = pairs.withColumn("most", (F.col("n_a") + F.col("n_b") - F.aggregate(differ, F.lit(0), lambda t, x: t + x)) / 2)
     return pairs.where(f"100 * most >= {percent} * (n_a + n_b - most)").select("a", "b")
 

@@ -56,6 +56,17 @@ def test_matches_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_long_texts_of_different_sizes(spark):
+    """Their bitmaps differ in length, too."""
+    word = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(word[:n])) for i, n in enumerate((2900, 2100, 1600, 480, 600))]
+    rows.append((9, " ".join(word[1600:3000:2] + word[1601:3000:2])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(frame).collect()}
+    assert got == brute_force(rows)
+    assert got[4][1] == 3 and got[1][1] == got[2][1] == 1 and got[0][1] == 0
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "a b c d e f g"
     rows = [(None, text), (5, text), (5, text), (None, None), (7, "z")]
