@@ -86,23 +86,33 @@ def split_readable_lines(lines: DataFrame, value_col: str = "value") -> tuple[Da
 
 
 def unparsed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Raw lines with at least one unreadable field, and the failed field names in order."""
+    """Raw lines with at least one unreadable field, and the failed field names in order.
+
+    The byte count fails unless the last token is a dash or unsigned digits that fit BIGINT.
+    """
     parsed = parse_access_log(lines, value_col, keep_value=True)
+    bytes_read = F.col("bytes_token_ok") & (F.col("bytes").isNotNull() | (log_last_token(F.col("value")) == "-"))
     failed = F.concat_ws(
         ",",
         F.when(F.col("host").isNull(), F.lit("host")),
         F.when(F.col("time").isNull(), F.lit("time")),
         F.when(F.col("request").isNull(), F.lit("request")),
         F.when(F.col("status").isNull(), F.lit("status")),
-        F.when(F.col("bytes").isNull() & (log_last_token(F.col("value")) != F.lit("-")), F.lit("bytes")),
+        F.when(~bytes_read, F.lit("bytes")),
     )
     return parsed.select("value", failed.alias("failed")).filter(F.col("failed") != "")
 
 
 def duplicate_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Distinct raw lines occurring at least twice, with their number of copies."""
+    """Distinct raw lines occurring at least twice, with their number of copies.
+
+    A first pass counts 64-bit hashes; only lines whose hash repeats are then shuffled and compared.
+    """
+    hashed = lines.select(F.col(value_col).alias("value"), F.xxhash64(value_col).alias("_hash"))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
     return (
-        lines.groupBy(F.col(value_col).alias("value"))
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
@@ -512,6 +522,75 @@ def request_path(request: Column) -> Column:
     return F.try_element_at(F.split(request, " ", -1), F.lit(2))
 
 
+RESOURCE_TYPES = ("html", "gif", "jpg")
+
+
+def bytes_by_resource_type(logs: DataFrame) -> DataFrame:
+    """``resource_type, requests, bytes``: traffic per file type of the path, its query text ignored."""
+    path = F.lower(F.substring_index(request_path(F.col("request")), "?", 1))
+    kind = F.lit("other")
+    for name in RESOURCE_TYPES:
+        kind = F.when(F.endswith(F.col("path"), F.lit(f".{name}")), F.lit(name)).otherwise(kind)
+    typed = logs.select(path.alias("path"), "bytes").filter(F.col("path").isNotNull())
+    return typed.groupBy(kind.alias("resource_type")).agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")
+    )
+
+
+VISIT_GAP_SECONDS = 1800
+
+
+def visits(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """``host, visit_start, visit_end, length_s, requests``: a host's requests split at idle gaps.
+
+    Lines are first counted per host and second, then chained into visits within each host and
+    day, so a proxy with a large share of the log is ordered day by day.  The few visits per host
+    and day are chained again across midnight.
+    """
+    timed = logs.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
+    seconds = timed.groupBy("host", F.col("time").alias("first")).agg(F.count(F.lit(1)).alias("requests"))
+    seconds = seconds.select("host", F.to_date("first").alias("day"), "first", F.col("first").alias("last"), "requests")
+    by_day = _chained(seconds, ["host", "day"], gap_seconds)
+    return _chained(by_day, ["host"], gap_seconds).select(
+        "host",
+        F.col("first").alias("visit_start"),
+        F.col("last").alias("visit_end"),
+        _seconds_between("first", "last").alias("length_s"),
+        "requests",
+    )
+
+
+def _seconds_between(start: str, end: str) -> Column:
+    """Whole seconds of wall-clock time, whatever the session's time zone."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("bigint")
+
+
+def _chained(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Merge spans ``first, last, requests`` that follow each other in less than the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    gaps = spans.withColumn("_before", F.lag("last").over(in_order))
+    starts = F.coalesce(_seconds_between("_before", "first") >= gap_seconds, F.lit(True))
+    numbered = gaps.withColumn("_visit", F.sum(starts.cast("int")).over(in_order))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests")
+    )
+
+
+def visitor_retention(logs: DataFrame) -> DataFrame:
+    """``first_date, days_later, hosts, share``: how many hosts return so many days after their first date."""
+    timed = logs.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
+    dates = timed.select("host", F.to_date("time").alias("date")).distinct()
+    first = F.min("date").over(Window.partitionBy("host"))
+    counts = (
+        dates.select(first.alias("first_date"), "date")
+        .groupBy("first_date", F.date_diff("date", "first_date").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("hosts"))
+    )
+    # Every host of a cohort is present on day 0, which is also the cohort's largest count.
+    cohort = F.max("hosts").over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("hosts") / cohort)
+
+
 def top_resources(logs: DataFrame, n: int = 20, status: int | None = None) -> DataFrame:
     """``rank, path, requests``: the n most requested paths, optionally for one reply code."""
     rows = logs if status is None else logs.filter(F.col("status") == F.lit(status))

@@ -170,6 +170,27 @@ def log_not_found_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.top_resources(parsed_log(spark, data_dir, ["request", "status"]), 20, status=404)
 
 
+def log_bytes_by_resource_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per type of requested file: html, gif, jpg and other."""
+    return weblog.bytes_by_resource_type(parsed_log(spark, data_dir, ["request", "bytes"]))
+
+
+def log_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's visits, split where it was idle for 30 minutes, with their length and requests."""
+    return weblog.visits(parsed_log(spark, data_dir, ["host", "time"]))
+
+
+def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the hosts first seen on a date come back on each later date."""
+    return weblog.visitor_retention(parsed_log(spark, data_dir, ["host", "time"]))
+
+
+def log_sql_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the parsed log to SQL as the view ``logs`` and count every host's requests with a query."""
+    weblog.register_logs(parsed_log(spark, data_dir), "logs")
+    return spark.sql("SELECT host, COUNT(*) AS requests FROM logs WHERE host IS NOT NULL GROUP BY host")
+
+
 def log_approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct hosts per group and calendar date."""
     return sketches.approx_distinct_hosts(parsed_log(spark, data_dir, ["host", "time"]), RANKING_RULES)

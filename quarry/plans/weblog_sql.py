@@ -50,11 +50,44 @@ SELECT value, failed FROM (
   SELECT value, concat_ws(',',
       CASE WHEN host IS NULL THEN 'host' END, CASE WHEN time IS NULL THEN 'time' END,
       CASE WHEN request IS NULL THEN 'request' END, CASE WHEN status IS NULL THEN 'status' END,
-      CASE WHEN bytes IS NULL AND string_split(value, ' ')[-1] <> '-' THEN 'bytes' END) AS failed
+      CASE WHEN NOT bytes_token_ok OR (bytes IS NULL AND string_split(value, ' ')[-1] <> '-') THEN 'bytes' END) AS failed
   FROM ({PARSED_LOG_SQL}))
 WHERE failed <> ''
 """
 
+LOG_BYTES_BY_RESOURCE_TYPE_SQL = f"""
+WITH paths AS (
+  SELECT string_split(string_split(request, ' ')[2], '?')[1] AS path, bytes FROM ({PARSED_LOG_SQL})
+  WHERE len(string_split(request, ' ')) >= 2)
+SELECT coalesce(nullif(lower(regexp_extract(path, '(?i)\\.(html|gif|jpg)$', 1)), ''), 'other') AS resource_type,
+  count(*) AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes
+FROM paths GROUP BY 1
+"""
+
+LOG_SESSION_STATS_SQL = f"""
+WITH timed AS (SELECT host, time FROM ({PARSED_LOG_SQL}) WHERE host IS NOT NULL AND time IS NOT NULL),
+marked AS (
+  SELECT *, time - lag(time) OVER (PARTITION BY host ORDER BY time) < INTERVAL 30 MINUTE AS same FROM timed),
+numbered AS (
+  SELECT *, count(*) FILTER (same IS NOT TRUE)
+    OVER (PARTITION BY host ORDER BY time, same NULLS FIRST ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT host, min(time) AS visit_start, max(time) AS visit_end,
+  date_diff('second', min(time), max(time)) AS length_s, count(*) AS requests
+FROM numbered GROUP BY host, visit
+"""
+
+LOG_SQL_HOST_COUNTS_SQL = f"""
+SELECT host, count(*) AS requests FROM ({PARSED_LOG_SQL}) WHERE host IS NOT NULL GROUP BY host
+"""
+
+LOG_VISITOR_RETENTION_SQL = f"""
+WITH seen AS (SELECT DISTINCT host, time::DATE AS date FROM ({PARSED_LOG_SQL}) WHERE host IS NOT NULL AND time IS NOT NULL),
+firsts AS (SELECT host, min(date) AS first_date FROM seen GROUP BY host),
+cohorts AS (SELECT first_date, count(*) AS size FROM firsts GROUP BY first_date)
+SELECT first_date, date_diff('day', first_date, date)::INTEGER AS days_later, count(*) AS hosts, count(*) / any_value(size) AS share
+FROM seen JOIN firsts USING (host) JOIN cohorts USING (first_date) GROUP BY ALL
+"""
+
 LOG_GROUP_TOTALS_SQL = f"""
 WITH parsed AS ({PARSED_LOG_SQL}),
 totals(grp, suffix) AS (VALUES ('JP', 'ac.jp'), ('UK', 'ac.uk'), ('US', '.edu'))

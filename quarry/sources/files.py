@@ -61,27 +61,41 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files with a header under a declared schema, doubled quotes as escapes."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: str, multi_line: bool = True, unreadable: str | None = None
+) -> DataFrame:
+    """Read CSV files with a header under a declared schema, doubled quotes as escapes.
+
+    A row that doesn't fit the schema stops the job, unless ``unreadable`` names a column that then
+    holds the text of such rows.  Without ``multi_line``, large files are read in many splits.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
+    if unreadable:
+        schema = f"{schema}, {unreadable} STRING"
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", unreadable)
+    return reader.schema(schema).csv(path)
 
 
-def read_ratings_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Ratings export: ``user_id, item_id, rating, ts`` with a header.
+def read_ratings_csv(
+    spark: SparkSession, path: str, infer: bool = False, unreadable: str | None = None
+) -> DataFrame:
+    """Ratings export: ``user_id, item_id, rating, ts`` with a header, one row per line.
 
     ``infer=True`` lets Spark infer the types from the values instead (an extra pass over the
     files); the declared schema is the default.
     """
     if infer:
         return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
-    return read_csv(spark, path, RATINGS_SCHEMA)
+    return read_csv(spark, path, RATINGS_SCHEMA, multi_line=False, unreadable=unreadable)
 
 
-def read_movies_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_movies_csv(
+    spark: SparkSession, path: str, infer: bool = False, unreadable: str | None = None
+) -> DataFrame:
     """Film catalogue: ``item_id, title, genres`` with a header and quoted titles."""
     if infer:
         return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
-    return read_csv(spark, path, MOVIES_SCHEMA)
+    return read_csv(spark, path, MOVIES_SCHEMA, unreadable=unreadable)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
@@ -89,9 +103,11 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 
     Dynamic partition overwrite makes a rerun (or a retry after a failure) replace the same
     partitions instead of appending a second copy, and leaves every other partition alone.
+    Rows are first gathered by partition, in even pieces, so that each gets few files.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

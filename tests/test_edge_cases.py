@@ -18,6 +18,7 @@ from quarry.operators import recommend as M
 from quarry.operators import segments as SEG
 from quarry.operators import splits as S
 from quarry.operators import weblog as W
+from quarry.operators.ingest import RATINGS_STORED_SCHEMA, ingest_ratings_csv, read_part
 from quarry.sources.files import read_movies_csv, write_csv
 
 T = "[02/Jan/2024:03:04:05 -0400]"
@@ -67,13 +68,12 @@ def test_ingest_and_unparsed_are_complementary(spark):
     kept, rejected = W.split_readable_lines(lines)
     unparsed = W.unparsed_lines(lines)
     assert kept.count() + rejected.count() == len(LINES)
-    # A signed byte count reads as a number (so no field failed) but is not a well-formed count
-    # (so ingest quarantines it); every other line is in both sets or in neither.
+    # A signed byte count is not a well-formed count, though it reads as a number.
     signed = f'a.x.edu - - {T} "GET /" +200 -5'
     rejected_lines = sorted(r["value"] for r in rejected.collect())
     unparsed_lines = sorted(r["value"] for r in unparsed.collect())
-    assert signed in rejected_lines and signed not in unparsed_lines
-    assert [v for v in rejected_lines if v != signed] == unparsed_lines
+    assert signed in rejected_lines
+    assert rejected_lines == unparsed_lines
     failed = {r["value"]: r["failed"] for r in unparsed.collect()}
     assert failed[""] == "host,time,request,status,bytes"
     assert failed[f'a.x.edu - - {T} "GET /" 200 12 '] == "bytes"
@@ -165,6 +165,29 @@ def test_quoted_csv_round_trip(spark):
     assert back == sorted(tuple(r) for r in movies.collect())
 
 
+def test_unreadable_csv_rows_are_quarantined_with_their_text(spark):
+    """The export is made up, with values and a field too many that no schema fits."""
+    base = tempfile.mkdtemp(prefix="quarry-csv-")
+    with open(os.path.join(base, "ratings.csv"), "w") as out:
+        out.write("user_id,item_id,rating,ts\n1,2,4.5,10\n1,3,abc,11\n2,2,3.0,12,extra\n2,5,9.5,13\n3,2,0.5,14\n")
+    result = ingest_ratings_csv(spark, os.path.join(base, "ratings.csv"), os.path.join(base, "out"))
+    assert (result.read, result.kept, result.rejected) == (5, 2, 3)
+    assert tuple(spark.read.parquet(os.path.join(base, "out_counts")).first()) == (5, 2, 3)
+    kept = read_part(spark, result.out_dir, RATINGS_STORED_SCHEMA).collect()
+    assert sorted(map(tuple, kept)) == [(1, 2, 4.5, 10), (3, 2, 0.5, 14)]
+    rejected = read_part(spark, result.out_dir, f"{RATINGS_STORED_SCHEMA}, unreadable STRING", "quarantine")
+    assert {r["unreadable"] for r in rejected.collect()} == {"1,3,abc,11", "2,2,3.0,12,extra", None}
+
+
+def test_visits_cross_midnight_and_split_at_thirty_minutes(spark):
+    day = datetime.datetime(2024, 3, 9, 23, 50)
+    minutes = (0, 0, 15, 44, 74, 103)
+    logs = _logs(spark, [("a", day + datetime.timedelta(minutes=m)) for m in minutes] + [("b", day), ("b", None), (None, day)])
+    got = sorted((r["host"], r["visit_start"], r["length_s"], r["requests"]) for r in W.visits(logs).collect())
+    later = day + datetime.timedelta(minutes=74)
+    assert got == [("a", day, 44 * 60, 4), ("a", later, 29 * 60, 2), ("b", day, 0, 1)]
+
+
 def test_segment_profile_tie_and_test_part(spark):
     ratings = _ratings(
         spark,

@@ -39,6 +39,10 @@ CASES = [
     (weblog.log_not_found_resources, weblog_sql.LOG_NOT_FOUND_RESOURCES_SQL),
     (weblog.log_gzip_roundtrip, weblog_sql.LOG_GZIP_ROUNDTRIP_SQL),
     (weblog.log_write_by_day, weblog_sql.LOG_WRITE_BY_DAY_SQL),
+    (weblog.log_bytes_by_resource_type, weblog_sql.LOG_BYTES_BY_RESOURCE_TYPE_SQL),
+    (weblog.log_session_stats, weblog_sql.LOG_SESSION_STATS_SQL),
+    (weblog.log_sql_host_counts, weblog_sql.LOG_SQL_HOST_COUNTS_SQL),
+    (weblog.log_visitor_retention, weblog_sql.LOG_VISITOR_RETENTION_SQL),
 ]
 
 
