@@ -140,7 +140,11 @@ def _prefixes(documents: DataFrame, order: GlobalOrder, words: int, percent: int
 
 
 def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set_id, n) where another set of a fitting size has the same shingle in its prefix."""
+    """(shingle, set_id, n, rest) where another set of a fitting size has the same shingle in its prefix.
+
+    ``rest`` counts the set's shingles from this one on.  No more than these can be common to a pair
+    whose first common shingle it is, so a late shingle only serves to meet smaller sets.
+    """
     common = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1")
     common = stored(common.select("shingle"), "shared-shingles")
     may_share = member_test(common)
@@ -149,16 +153,25 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             lists = batch.column("prefix")
             shingle = lists.flatten().to_numpy()
-            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            row = np.repeat(np.arange(len(lists)), np.diff(starts))
+            rest = batch.column("n").to_numpy()[row] - (np.arange(len(row)) - starts[row])
             kept = may_share(shingle)
             own = batch.select(["set_id", "n"]).take(pa.array(row[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[kept]), *own.columns], ["shingle", "set_id", "n"])
+            columns = [pa.array(shingle[kept]), *own.columns, pa.array(rest[kept])]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_id", "n", "rest"])
 
     postings = sets.where("size(prefix) > 0").select("set_id", "n", "prefix")
-    postings = postings.mapInArrow(rows, "shingle long, set_id long, n long").join(common, "shingle").distinct()
-    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
-    postings = postings.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
-    return postings.where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").drop("less", "more")
+    postings = postings.mapInArrow(rows, "shingle long, set_id long, n long, rest long").join(common, "shingle").distinct()
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    near = {
+        "smaller": F.max("n").over(by_size.rangeBetween(Window.unboundedPreceding, -1)),
+        "before": F.lag("n").over(by_size),
+        "after": F.lead("n").over(by_size),
+    }
+    least = "case when before = n then n else after end"  # of the other sets that are no smaller
+    able = f"100 * smaller >= {percent} * n or {100 + percent} * rest >= {percent} * (n + {least})"
+    return postings.withColumns(near).where(able).drop(*near)
 
 
 def _segments(documents: DataFrame, set_ids: DataFrame, words: int, order: GlobalOrder) -> DataFrame:
@@ -246,8 +259,10 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
     largest = members.groupBy("shingle", "root").count().groupBy("shingle")
     largest = largest.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
     mixed = members.join(largest.where("roots > 1"), "shingle")
-    others = mixed.selectExpr("shingle", "set_id other", "n other_n", "root other_root")
-    return _pairs(mixed.where("root <> main").join(others, "shingle"), percent)
+    others = mixed.selectExpr("shingle", "set_id other", "n other_n", "rest other_rest", "root other_root")
+    # A pair that links passes this under its first common shingle.
+    first = f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)"
+    return _pairs(mixed.where("root <> main").join(others, "shingle").where(first), percent)
 
 
 def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
