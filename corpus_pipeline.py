@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quarry.llm import jaccard, packing, repeats, toxicity
 from quarry.llm.components import stored
 
+PASSAGE_BYTES = 250  # 51 short words
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below their language's toxicity threshold; the table ``labels`` trains the network."""
@@ -27,11 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the strings of 400 bytes that occur elsewhere too; null texts stay null.
+    """Texts without the passages of over 50 words that occur elsewhere too; null texts stay null.
 
+    Passages are told by their size, ``PASSAGE_BYTES``, so that texts without spaces are covered too.
     A character of which only some bytes are left is dropped.  Documents that end up empty stay.
     """
-    changed = repeats.remove_repeats(docs)
+    changed = repeats.remove_repeats(docs, PASSAGE_BYTES)
     text = F.when(F.col("n_spans") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     text = F.coalesce(text, "text")
     columns = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
