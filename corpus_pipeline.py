@@ -42,8 +42,11 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces and their places in sequences of at most 1024 tokens."""
-    return packing.pack(packing.token_pieces(docs, packing.default_vocabulary()))
+    """Token pieces with their ids and their places in sequences of at most 1024 tokens.
+
+    The ``ids`` of one ``sequence_id``, joined by ``offset``, are a training sequence.
+    """
+    return packing.pack(packing.token_pieces(docs, packing.default_vocabulary(), keep_ids=True))
 
 
 STAGES = [

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+
+import pyarrow as pa
 
 import corpus_pipeline
+from quarry.llm.packing import END_TOKEN, LIMIT, default_vocabulary
+from quarry.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, n_chars long"
 
@@ -26,3 +31,20 @@ def test_shared_passage_of_51_words_goes(spark):
     shared = f" {words(0, 51)} "
     texts = [words(1, 90) + shared + words(2, 80), words(3, 70) + shared + words(4, 60), words(5, 99), None]
     assert without_repeats(spark, texts) == [words(1, 90) + words(2, 80), words(3, 70) + words(4, 60), words(5, 99), None]
+
+
+def test_sequences_hold_the_tokens_of_all_texts(spark):
+    texts = [words(1, 900), words(2, 30), "", None, words(3, 200)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+
+    sequences = defaultdict(list)
+    for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert piece.offset == len(sequences[piece.sequence_id])
+        sequences[piece.sequence_id] += piece.ids
+    assert all(len(s) <= LIMIT for s in sequences.values())
+
+    for i, text in enumerate(texts):
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        read = [t for p in own for t in sequences[p.sequence_id][p.offset : p.offset + p.length]]
+        assert read == [*encoder(default_vocabulary()).encode_all(pa.array([text or ""]))[0].tolist(), END_TOKEN]
