@@ -32,10 +32,10 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Texts without the passages of over 50 words that occur elsewhere too; null texts stay null.
 
     Passages are told by their size, ``PASSAGE_BYTES``, so that texts without spaces are covered too.
-    A character of which only some bytes are left is dropped.  Documents that end up empty stay.
+    A character of which only some bytes are repeated goes as a whole.  Documents that end up empty stay.
     """
-    changed = repeats.remove_repeats(docs, PASSAGE_BYTES)
-    text = F.when(F.col("n_spans") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    changed = repeats.remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string"))
     text = F.coalesce(text, "text")
     columns = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return changed.withColumns(columns).select(docs.columns)

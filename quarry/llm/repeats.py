@@ -127,7 +127,15 @@ def _edge_suffixes(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(lambda batches: _in_parts(rows(batches), schema), "rank long, row long, start long")
 
 
-def _cut(texts: DataFrame, width: int) -> DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Extend the removed bytes to all bytes of their characters."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    hit = np.zeros(len(data) + 1, bool)
+    hit[character[gone]] = True
+    return hit[character]
+
+
+def _cut(texts: DataFrame, width: int, whole_characters: bool) -> DataFrame:
     """Drop the repeated bytes; adds the remaining bytes and the number of removed runs."""
 
     def cut(batches):
@@ -148,6 +156,8 @@ def _cut(texts: DataFrame, width: int) -> DataFrame:
                     np.add.at(change, at, 1)
                     np.add.at(change, at + width, -1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    gone = _whole_characters(own, gone)
                 kept.append(own[~gone].tobytes())
                 spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
             columns = [batch.column(n) for n in batch.schema.names if n not in (_ROW, _SETTLED, _STARTS)]
@@ -161,8 +171,12 @@ def _cut(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(cut, schema)
 
 
-def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Add ``kept`` (the bytes left of ``text``) and ``n_spans`` (the number of removed runs)."""
+def remove_repeats(documents: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
+    """Add ``kept`` (the bytes left of ``text``) and ``n_spans`` (the number of removed runs).
+
+    A removed run may begin or end inside a character.  With ``whole_characters`` the rest of that
+    character goes too, so that ``kept`` is valid text.
+    """
     texts = documents.drop(_KEPT, _SPANS).withColumn(_ROW, F.xxhash64(*[F.col(f"`{c}`") for c in ("doc_id", "text")]))
 
     runs = stored(_runs(texts, width), "suffix-runs")
@@ -186,7 +200,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     ).where("before is not null or after is not null")
     starts = repeated.groupBy("row").agg(F.collect_set("start").alias(_STARTS))
     found = settled.join(starts, "row", "full").withColumnRenamed("row", _ROW)
-    return _cut(texts.join(found, _ROW, "left"), width)
+    return _cut(texts.join(found, _ROW, "left"), width, whole_characters)
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def test_shared_passage_of_51_words_goes(spark):
     assert without_repeats(spark, texts) == [words(1, 90) + words(2, 80), words(3, 70) + words(4, 60), words(5, 99), None]
 
 
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    # The made-up texts hold a replacement character of their own.  é and è share their first byte, é and ĩ their last.
+    shared = words(0, 60)
+    texts = [f"{words(1, 9)} \ufffd é{shared}é tail", f"{words(2, 9)} ĩ{shared}è end \ufffd"]
+    assert without_repeats(spark, texts) == [f"{words(1, 9)} \ufffd  tail", f"{words(2, 9)}  end \ufffd"]
+
+
 def test_sequences_hold_the_tokens_of_all_texts(spark):
     texts = [words(1, 900), words(2, 30), "", None, words(3, 200)]
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], SCHEMA)
