@@ -1,8 +1,9 @@
 """Main text of web pages, found where most pages of a host keep theirs.
 
 1. On each page, the parts that are never content (menus, forms, adverts, comments and the like)
-   are left out.  The page's candidate is the deepest container that still holds nine tenths of
-   the rest.  Its path of tags and classes is generalised: digits are dropped.
+   are left out, unless they are or hold the page's main part.  The page's
+   candidate is the deepest container that still holds nine tenths of the rest.  Its path of tags
+   and classes is generalised: digits are dropped.
 2. Each page of a host votes for its path.  Votes are counted in Spark, so one host may hold most
    pages.  The path with the most votes wins; ties go to more text, then to the first by name.
 3. Every page is read again by its host's winning path.  Where a page lacks it, its own candidate
@@ -21,6 +22,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +43,26 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("html body main article section div td".split())
+_CONTAINERS = set("html body main article section div form td".split())
 _BLOCKS = _CONTAINERS | set(
     "address blockquote caption center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li nav aside ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+_MAIN = ("article", "main")
 _NEVER = set("nav header footer aside form button dialog menu head".split())
-# Words in class, id or role that mark a part as no content.
+# Whole classes, ids and roles that mark a part as no content; digits at their end don't count.
 _NEVER_NAMED = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-    "cookies disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo promoted "
-    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary contentinfo cookie "
+    "cookies copyright disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo promoted "
+    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets "
+    "main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation "
+    "primary-menu primary-nav related-articles related-posts search-box search-form share-bar share-buttons share-links "
+    "sidebar-left sidebar-primary sidebar-right sidebar-secondary site-footer site-header site-nav site-navigation "
+    "social-icons social-links social-media social-share top-bar top-menu top-nav widget-area".split()
 )
+_COMMENTS = set("comment comments comment-form comment-list comment-section commentlist comments-area comments-section".split())
+_MARKED, _COMMENT, _UNSEEN = 1, 2, 3  # why an element is no content
 
 
 class Page:
@@ -60,51 +70,113 @@ class Page:
 
     def __init__(self, source: str):
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
-        self.paths: list[str] = []  # by container
-        open_tags: list[tuple[str, int | None, bool]] = []  # tag, container, never content
+        self.paths: list[str] = []  # by element; only containers have one
+        self._tags: list[str] = []
+        self._marks: list[int] = []
+        self._above: list[int] = []
+        self._plain: list[int] = []  # by block: characters outside links
+        found: list[tuple[str, int, int]] = []  # text, innermost element, characters outside links
+        open_tags: list[tuple[str, int]] = []  # tag, innermost element
         parts: list[str] = []
-        at = 0
+        linked = at = 0
+        in_link = False
 
         def close_block() -> None:
+            nonlocal linked
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
-            if text and not any(never for _, _, never in open_tags):
-                self.blocks.append((text, tuple(c for _, c, _ in open_tags if c is not None)))
-
-        for found in _MARKUP.finditer(source):
-            parts.append(source[at : found.start()])
-            at = found.end()
-            tag = (found["tag"] or "").lower()
+            if text:
+                found.append((text, open_tags[-1][1] if open_tags else -1, max(len(text) - linked, 0)))
+            linked = 0
+
+        for markup in _MARKUP.finditer(source):
+            parts.append(source[at : markup.start()])
+            linked += (markup.start() - at) * in_link
+            at = markup.end()
+            tag = (markup["tag"] or "").lower()
             if tag == "br":
                 parts.append(" ")
             if tag in _BLOCKS:
                 close_block()
             if not tag or tag in _VOID:
                 continue
-            if found["end"]:
-                if any(t == tag for t, _, _ in open_tags):
+            if tag == "a":
+                in_link = not markup["end"]
+            if markup["end"]:
+                if any(t == tag for t, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
                 continue
             if tag in _BLOCKS:  # a paragraph ends where another block begins, with all that is open in it
-                last = max((i for i, (t, _, _) in enumerate(open_tags) if t in _BLOCKS), default=-1)
+                last = max((i for i, (t, _) in enumerate(open_tags) if t in _BLOCKS), default=-1)
                 if last >= 0 and open_tags[last][0] == "p":
                     del open_tags[last:]
-            self._open(open_tags, tag, found["attributes"])
+            self._open(open_tags, tag, markup["attributes"])
         parts.append(source[at:])
+        linked += (len(source) - at) * in_link
         close_block()
+        self._keep_content(found)
 
     def _open(self, open_tags: list, tag: str, attributes: str) -> None:
-        named = [(k.lower(), a or b or c) for k, a, b, c in _NAMES.findall(attributes)]
-        words = {w for _, value in named for w in re.split(r"[^a-z]+", value.lower())}
-        never = tag in _NEVER or bool(words & _NEVER_NAMED) or bool(_HIDDEN.search(attributes))
-        container = None
-        if tag in _CONTAINERS:
-            classes = next((re.sub(r"\d+", "", v.lower()).split() for k, v in named if k == "class"), [])
-            above = next((self.paths[c] for _, c, _ in reversed(open_tags) if c is not None), "")
-            container = len(self.paths)
-            self.paths.append(f"{above}/{'.'.join([tag, *sorted(classes)])}")
-        open_tags.append((tag, container, never and tag not in ("html", "body")))
+        above = open_tags[-1][1] if open_tags else -1
+        named = [(k.lower(), a or b or c) for k, a, b, c in _NAMES.findall(attributes)] if attributes else []
+        names = {w.replace("_", "-").rstrip("-0123456789") for _, value in named for w in value.lower().split()}
+        heads_article = any(t in _MAIN for t, _ in open_tags)  # there a header holds the title
+        mark = 0
+        if tag in ("html", "body"):
+            pass
+        elif attributes and _HIDDEN.search(attributes):
+            mark = _UNSEEN
+        elif names & _COMMENTS:
+            mark = _COMMENT
+        elif ({tag} & _NEVER | names & _NEVER_NAMED) - ({"header"} if heads_article else set()):
+            mark = _MARKED
+        if mark or tag in _CONTAINERS:
+            path = ""
+            if tag in _CONTAINERS:
+                classes = next((re.sub(r"\d+", "", v.lower()).split() for k, v in named if k == "class"), [])
+                outer = next((self.paths[e] for e in self._around(above) if self.paths[e]), "")
+                path = f"{outer}/{'.'.join([tag, *sorted(classes)])}"
+            self.paths.append(path)
+            self._tags.append("main" if ("role", "main") in named else tag)
+            self._marks.append(mark)
+            self._above.append(above)
+            above = len(self.paths) - 1
+        open_tags.append((tag, above))
+
+    def _around(self, element: int) -> Iterator[int]:
+        """The element and all that it lies in, innermost first."""
+        while element >= 0:
+            yield element
+            element = self._above[element]
+
+    def _keep_content(self, found: list[tuple[str, int, int]]) -> None:
+        """Fill ``blocks`` with what lies in no marked element; the page's main part is never one."""
+        marks = self._marks
+        if any(marks):
+            size: dict[int, int] = defaultdict(int)  # characters outside links; -1 is the whole page
+            for _, element, plain in found:
+                around = [*self._around(element), -1]
+                if not any(marks[e] == _UNSEEN for e in around[:-1]):
+                    for e in around:
+                        size[e] += plain
+            mains = [
+                e
+                for e, tag in enumerate(self._tags)
+                if tag in _MAIN and size[e] and marks[e] < _COMMENT and not any(marks[o] for o in self._around(self._above[e]))
+            ]
+            main = min(mains, key=lambda e: (marks[e], self._tags[e] == "main", -size[e]), default=-1)
+            if main >= 0:
+                marks[main] = 0
+            for e, mark in enumerate(marks):
+                most = size[e] and size[e] >= SHARE * size[main] and (main < 0 or main in self._around(e))
+                if most and (mark == _MARKED or mark == _COMMENT and self._tags[e] in _MAIN):
+                    marks[e] = 0
+        for text, element, plain in found:
+            around = [*self._around(element)]
+            if not any(marks[e] for e in around):
+                self.blocks.append((text, tuple(e for e in reversed(around) if self.paths[e])))
+                self._plain.append(plain)
 
     def candidate(self) -> tuple[str, int]:
         """The path of the deepest container with most of the text, and the text's length."""

@@ -6,8 +6,9 @@ import os
 import random
 
 import pyarrow as pa
+import pytest
 
-from quarry.llm.extraction import extract_text
+from quarry.llm.extraction import Page, extract_text
 from quarry.llm.pieces import decode_ids, encode_texts, transducer
 
 ARTICLE = (
@@ -37,6 +38,37 @@ def test_main_text(spark):
     assert extract_text(frame.limit(0)).count() == 0
 
 
+LONG = "A sentence of the body. " * 40
+BODY = f"<p>{LONG}</p>"
+MENU = '<nav><a href="/">Home</a></nav><div><a href="/a">Skip to the content</a></div>'
+
+
+def page_text(source: str) -> str:
+    return Page(source).text(None)
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        f'<div class="content has-sidebar">{BODY}</div>',
+        f'<main class="no-sidebar">{BODY}</main>',
+        f'<article class="post social">{BODY}</article>',
+        f'<main><article class="post social">{BODY}</article></main>',
+        f'<div class="widget"><article>{BODY}</article></div>',
+        f'<form id="page">{BODY}</form>',
+    ],
+)
+def test_names_never_discard_the_main_part(source):
+    assert page_text(f"<body>{MENU}{source}<footer>Me</footer>") == LONG.strip()
+
+
+def test_named_parts_beside_the_article_go():
+    parts = ["comments", "comment-list", "site-footer", "sidebar-1", "related_posts", "ad"]
+    beside = "".join(f'<div class="x {name}">{BODY * 3}</div>' for name in parts)
+    assert page_text(f"<body><article><p>Short.</p></article>{beside}") == "Short."
+    assert page_text(f'<body><div><p>Short.</p></div><div id="comments"><article class="comment">{BODY}</article></div>') == "Short."
+
+
 def model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
