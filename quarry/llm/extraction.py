@@ -1,8 +1,10 @@
 """Main text of web pages, found where most pages of a host keep theirs.
 
 1. On each page, the parts that are never content (menus, forms, adverts, comments and the like)
-   are left out, unless they are or hold the page's main part.  The page's
-   candidate is the deepest container that still holds nine tenths of the rest.  Its path of tags
+   are left out, unless they are or hold the page's main part.  The deepest container that still
+   holds nine tenths of the rest shows where the article is.  The page's candidate is the whole
+   article around it, with title, introduction and last sections: the element article or main
+   where present, and the outermost container that adds more text than links.  Its path of tags
    and classes is generalised: digits are dropped.
 2. Each page of a host votes for its path.  Votes are counted in Spark, so one host may hold most
    pages.  The path with the most votes wins; ties go to more text, then to the first by name.
@@ -178,8 +180,30 @@ class Page:
                 self.blocks.append((text, tuple(e for e in reversed(around) if self.paths[e])))
                 self._plain.append(plain)
 
+    def _article(self, container: int) -> int:
+        """The whole article around a container that holds most of it."""
+        around = [e for e in self._around(container) if self.paths[e]]
+        article, main = (max((i for i, e in enumerate(around) if self._tags[e] == tag), default=-1) for tag in _MAIN)
+        if article < 0 <= main or 0 <= main < article:
+            return around[main]
+        if article >= 0:  # the title may stand above it in main, but not outside of that
+            container, around = around[article], around[article : max(article, main) + 1]
+        size: dict[int, int] = defaultdict(int)
+        plain: dict[int, int] = defaultdict(int)
+        for (text, containers), n in zip(self.blocks, self._plain):
+            for c in containers:
+                size[c] += len(text)
+                plain[c] += n
+        for outer in around[1:]:
+            added = size[outer] - size[container]
+            if added and 2 * (plain[outer] - plain[container]) <= added:
+                break
+            if added:
+                container = outer
+        return container
+
     def candidate(self) -> tuple[str, int]:
-        """The path of the deepest container with most of the text, and the text's length."""
+        """The path of the article, found by the deepest container with most of the text, and the text's length."""
         held: dict[int, int] = defaultdict(int)
         for text, containers in self.blocks:
             for c in containers:
@@ -187,7 +211,7 @@ class Page:
         total = sum(len(text) for text, _ in self.blocks)
         able = [c for c, size in held.items() if size >= SHARE * total]
         best = max(able, key=lambda c: (self.paths[c].count("/"), -c), default=None)
-        return ("", total) if best is None else (self.paths[best], total)
+        return ("", total) if best is None else (self.paths[self._article(best)], total)
 
     def text(self, path: str | None) -> str:
         """The blocks below a path; all of them if the page's own candidate is the whole page."""

@@ -40,6 +40,7 @@ def test_main_text(spark):
 
 LONG = "A sentence of the body. " * 40
 BODY = f"<p>{LONG}</p>"
+ENTRY = f'<div class="entry-content">{BODY}</div>'
 MENU = '<nav><a href="/">Home</a></nav><div><a href="/a">Skip to the content</a></div>'
 
 
@@ -47,6 +48,20 @@ def page_text(source: str) -> str:
     return Page(source).text(None)
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        f"<article><h1>Title</h1>{ENTRY}<section><p>Last.</p></section></article>",
+        f'<article><header class="entry-header"><h1>Title</h1></header>{ENTRY}<div>Last.</div></article>',
+        f"<main><h1>Title</h1><article>{ENTRY}</article><p>Last.</p></main>",
+        f'<main><div class="intro">Title</div>{ENTRY}<p>Last.</p></main>',
+        f'<div class="post"><h1>Title</h1>{ENTRY}<div><p>Last.</p></div></div>',
+    ],
+)
+def test_title_and_short_sections_outside_the_body_stay(source):
+    assert page_text(f"<body>{MENU}{source}<footer>Me</footer>") == f"Title\n{LONG.strip()}\nLast."
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -69,6 +84,13 @@ def test_named_parts_beside_the_article_go():
     assert page_text(f'<body><div><p>Short.</p></div><div id="comments"><article class="comment">{BODY}</article></div>') == "Short."
 
 
+def test_short_pages_follow_the_whole_article_of_their_host(spark):
+    page = "<body><article><h1>Title</h1><div class='entry'><p>%s</p></div></article>"
+    rows = [(f"http://a.test/{i}", page % t) for i, t in enumerate([LONG, LONG, "Short."])]
+    got = {r.url: r.text for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {u: f"Title\n{t.strip()}" for (u, _), t in zip(rows, [LONG, LONG, "Short."])}
+
+
 def model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
