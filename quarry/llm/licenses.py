@@ -1,9 +1,11 @@
 """Finds licence notices in texts by the Dice coefficient over word bigrams.
 
-Every line and every paragraph of a text is compared with the licence templates.  Words are runs
-of letters and digits in lower case.  For a passage with ``a`` distinct bigrams and a template with
-``b``, the coefficient is 2 * common / (a + b).  As ``common`` is at most the smaller of the two,
-a template whose size is too far from the passage's cannot reach the threshold and is skipped.
+A text is read as one run of words: letters and digits in lower case, whatever stands between them.
+For a window with ``a`` distinct bigrams and a template with ``b``, the coefficient is
+2 * common / (a + b).  Each template is compared with windows of about its own length that begin at
+one of its bigrams, so a notice is found amid other text as well as on a line of its own.  As a
+window needs a least number of the template's bigrams, places with fewer are skipped.  Of windows
+that overlap, the best one counts.
 
 All work is done inside each row, so nothing is shuffled.  Null and empty texts hold no notice.
 Repeated rows each get their result.  Extra columns pass through; ``notices`` is replaced.
@@ -11,14 +13,19 @@ Repeated rows each get their result.  Extra columns pass through; ``notices`` is
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.license_texts import TEXTS
+
 THRESHOLD = 0.8
+LENGTHS = 12  # window lengths tried per place
 
-# Usual short notices of licences, by SPDX identifier.
+# Usual short notices of licences, by SPDX identifier, and the texts themselves.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -39,58 +46,89 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    *TEXTS,
 ]
+_NOTICE = "struct<at:int,size:int,dice:double,license:string>"
 
 
 def template_bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _passages(text: str) -> Column:
-    """The words of every line and paragraph."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    paragraphs = F.transform(F.split(plain, r"\n\s*\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
-    return F.array_distinct(F.transform(F.concat(F.split(plain, "\n"), paragraphs), lambda p: F.trim(p)))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _bigrams(passage: Column) -> Column:
-    words = F.split(passage, " +")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def _matches(license: str, template: list[str], threshold: float) -> Column:
+    """The best window at each place where one reaches the threshold."""
+    known = sorted(set(template))
+    reach = threshold / (2 - threshold)  # the least ratio of sizes at which the threshold is possible
+    fewest, longest = max(1, math.ceil(len(known) * reach)), math.ceil(len(template) / reach)
+    lengths = {fewest + round(k * (longest - fewest) / (LENGTHS - 1)) for k in range(LENGTHS)} | {len(template)}
+    wanted = F.split(F.lit("\n".join(known)), "\n")  # one literal, which keeps the plan small
+
+    def best(at: Column) -> Column:
+        # Single items are read in place, whereas a slice would copy the whole text's bigrams each time.
+        ahead = F.transform(F.sequence(at, at + (longest - 1)), lambda i: F.get("_pairs", i))
+        return _let(F.filter(ahead, lambda p: p.isNotNull()), lambda near: best_of(at, near))
+
+    def best_of(at: Column, near: Column) -> Column:
+        def compare(size: Column) -> Column:
+            window = F.array_distinct(F.slice(near, 1, size))
+            dice = _let(window, lambda w: 2 * F.size(F.array_intersect(w, wanted)) / (F.size(w) + len(known)))
+            return F.struct(dice.alias("dice"), (-size).alias("less"))
+
+        found = F.array_max(F.transform(F.array(*map(F.lit, sorted(lengths))), compare))
+        return _let(
+            found,
+            lambda m: F.struct(at.alias("at"), (-m["less"]).alias("size"), m["dice"].alias("dice"), F.lit(license).alias("license")),
+        )
+
+    places = F.transform(F.filter("_hits", lambda h: h["pair"].isin(known)), lambda h: h["at"])
+    dense = _let(places, lambda p: F.filter(p, lambda at, i: F.get(p, i + (fewest - 1)) - at < longest))
+    return F.filter(F.transform(dense, best), lambda m: m["dice"] >= threshold)
+
+
+def _best_of_overlapping(matches: Column) -> Column:
+    """Matches in text order without those that overlap a better one; equally good licences all stay."""
+    order = F.transform(matches, lambda m: F.struct(m["at"].alias("at"), (-m["dice"]).alias("d"), (-m["size"]).alias("s"), m.alias("m")))
+
+    def add(held: Column, m: Column) -> Column:
+        last = F.get(held, F.size(held) - 1)
+        apart = last.isNull() | (m["at"] > last["at"] + last["size"])
+        equal = (m["dice"] == last["dice"]) & (m["license"] != last["license"])
+        before = F.filter(held, lambda h: m["at"] > h["at"] + h["size"])
+        return (
+            F.when(apart | equal, F.concat(held, F.array(m)))
+            .when(m["dice"] > last["dice"], F.concat(before, F.array(m)))
+            .otherwise(held)
+        )
+
+    return F.aggregate(F.transform(F.array_sort(order), lambda o: o["m"]), F.array().cast(f"array<{_NOTICE}>"), add)
 
 
 def find_licenses(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``notices``: for each licence found, its best coefficient and the passage's words."""
+    """Add ``notices``: for each notice found, its licence, its coefficient and its words."""
     known = [(name, template_bigrams(text)) for name, text in TEMPLATES]
-    reach = threshold / (2 - threshold)  # the least ratio of sizes at which the threshold is possible
-    fewest, most = min(len(b) for _, b in known) * reach, max(len(b) for _, b in known) / reach
-    spaces = lambda p: F.char_length(p) - F.char_length(F.replace(p, F.lit(" "), F.lit("")))
-    # Repeated bigrams make a passage longer than its set, so the upper bound applies to the set below.
-    passages = F.filter(_passages("text"), lambda p: spaces(p) >= fewest)
-    sized = F.filter(
-        F.transform(passages, lambda p: F.struct(p.alias("passage"), _bigrams(p).alias("pairs"))),
-        lambda p: F.size(p["pairs"]).between(fewest, most),
-    )
-
-    def match(name: str, template: list[str], p: Column) -> Column:
-        size, own = F.size(p["pairs"]), len(template)
-        common = F.size(F.array_intersect(p["pairs"], F.array(*map(F.lit, template))))
-        dice = F.when(size.between(own * reach, own / reach), 2 * common / (size + own)).otherwise(0.0)
-        return F.struct(F.lit(name).alias("license"), dice.alias("dice"), p["passage"].alias("passage"))
-
-    matches = F.flatten(F.transform(F.col("_sized"), lambda p: F.array(*[match(n, t, p) for n, t in known])))
-    reached = F.filter(matches, lambda m: m["dice"] >= threshold)
-    best = F.filter(
-        reached,
-        lambda m: ~F.exists(
-            reached,
-            lambda o: (o["passage"] == m["passage"]) & (o["dice"] > m["dice"]),
-        ),
+    every = sorted({pair for _, template in known for pair in template})
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    following = F.slice("_words", 2, F.size("_words"))
+    pairs = F.zip_with("_words", following, lambda a, b: F.concat_ws(" ", a, b))
+    hits = F.transform("_pairs", lambda p, i: F.when(p.isin(every), F.struct(i.alias("at"), p.alias("pair"))))
+    matches = F.concat(*[_matches(name, template, threshold) for name, template in known])
+    notice = lambda m: F.struct(
+        m["license"].alias("license"),
+        m["dice"].alias("dice"),
+        F.array_join(F.slice("_words", m["at"] + 1, m["size"] + 1), " ").alias("passage"),
     )
-    documents = documents.drop("notices").withColumn("_sized", sized)
-    notices = F.coalesce(F.array_distinct(best), F.array().cast("array<struct<license:string,dice:double,passage:string>>"))
-    return documents.withColumn("notices", notices).drop("_sized")
+    found = documents.drop("notices").withColumn("_words", words)
+    found = found.withColumn("_pairs", F.slice(pairs, 1, F.size("_words") - 1))
+    found = found.withColumn("_hits", F.filter(hits, lambda h: h.isNotNull()))
+    found = found.withColumn("_matches", matches)
+    notices = F.array_distinct(F.transform(_best_of_overlapping(F.col("_matches")), notice))
+    return found.withColumn("notices", notices).drop("_words", "_pairs", "_hits", "_matches")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

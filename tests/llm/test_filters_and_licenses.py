@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from quarry.llm.license_texts import TEXTS
 from quarry.llm.licenses import find_licenses
 from quarry.llm.urlfilter import filter_captures
 
@@ -60,3 +61,16 @@ def test_license_notices(spark):
     frame = spark.createDataFrame([(i, t, "old") for i, t in texts.items()], "doc_id long, text string, notices string")
     got = {r.doc_id: sorted({n.license for n in r.notices}) for r in find_licenses(frame).collect()}
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["GPL-3.0"], 4: ["CC-BY-NC-4.0"], 5: [], 6: [], 7: [], 8: []}
+
+
+def test_notices_amid_other_text_and_whole_licences(spark):
+    prose = "The quick brown fox jumps over the lazy dog and the end of the day. " * 20
+    cases = [
+        ("Copyright 2024 Jane Doe. Released under the MIT License.", ["MIT"]),
+        (f"{prose}Licensed under the Apache License, Version 2.0. {prose}Licensed under CC BY 4.0. {prose}", ["Apache-2.0", "CC-BY-4.0"]),
+        (prose, []),
+        *((f"{prose}Copyright (c) 2024 Jane Doe\n\n{text}\n\n{prose}", [name]) for name, text in TEXTS),
+    ]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: sorted({n.license for n in r.notices}) for r in find_licenses(frame).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
