@@ -81,12 +81,12 @@ class Digests:
         return mix((self.sums[width:] - self.sums[:-width]) * self.back[: len(self.sums) - width])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of bytes other than white space (0x20, 0x09-0x0D), with A-Z in lower case.
+def words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of bytes other than white space (0x20, 0x09-0x0D), with A-Z in lower case if ``fold``.
 
-    Returns the folded bytes and, for each word, the index of its text, its start and its end.
+    Returns the bytes and, for each word, the index of its text, its start and its end.
     """
-    data = _FOLD[data]
+    data = _FOLD[data] if fold else data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -96,15 +96,46 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return data, np.searchsorted(offsets, start, "right") - 1, start, stop
 
 
+def word_ranges(data: np.ndarray, offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut texts that lie end to end into ranges of about ``size`` bytes, without cutting a word."""
+    start = 0
+    while start < len(data):
+        stop = start + size
+        if stop < len(data):
+            gaps = np.flatnonzero(~_IS_WORD[data[start:stop]])
+            if len(gaps):
+                stop = start + int(gaps[-1]) + 1
+            else:  # one long word: up to the end of its text, or to its first white space if that comes earlier
+                text_end = int(offsets[np.searchsorted(offsets, stop)])
+                gaps = np.flatnonzero(~_IS_WORD[data[stop:text_end]])
+                stop = stop + int(gaps[0]) + 1 if len(gaps) else text_end
+        stop = min(stop, len(data))
+        yield start, stop
+        start = stop
+
+
+def word_digests(
+    data: np.ndarray, offsets: np.ndarray, fold: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the index of its text, its start, its end and its digest.
+
+    Long texts are read range by range, so that memory follows the number of words, not of bytes.
+    """
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),)]
+    for a, b in word_ranges(data, offsets):
+        part, text, start, stop = words(data[a:b], np.clip(offsets, a, b) - a, fold)
+        found.append((text, start + a, stop + a, Digests(part).of(start, stop)))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Digests of all runs of ``size`` words, in text order, with the index of their text.
 
     A text of fewer words gives one digest of all its words; a text without words gives none.
     """
-    data, text, start, stop = words(data, offsets)
+    text, _, _, word = word_digests(data, offsets)
     if not len(text):
-        return text, np.zeros(0, U64)
-    word = Digests(data).of(start, stop)
+        return text, word
     first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
     count = np.diff(np.r_[first, len(text)])
     total = np.zeros(len(word), U64)
