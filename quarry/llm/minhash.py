@@ -15,9 +15,11 @@ pair at the very threshold is missed, by banding and by verification each.
 4. **Exact check.**  Survivors are compared by their full sets.
 
 Buckets of many near copies are not expanded into all pairs.  In each turn a set is paired with its
-next neighbour in a random order of the bucket, and components join what links.  Once few pairs of
-different components are left, the last turn compares all of these, so that no candidate is skipped.
-Sorting by range and joining in blocks spread a bucket of any size over many tasks.
+next neighbour in a random order of the bucket, and components join what links.  Once further turns join
+little, the last one takes all remaining pairs of different components, so that no candidate is skipped.
+Its join compares odd sketches, which tell whether a set holds an odd number of shingles in each of 1024
+cells: cells that differ bound the difference of two sets from below, so most pairs that cannot link
+never leave the join.  Sorting by range and joining in blocks spread a bucket of any size over many tasks.
 
 Null and empty texts, and texts of white space, have no shingles and link with nothing.  A text with
 fewer words than a shingle is one shingle.  Repeated rows and null ids are allowed: a component's id
@@ -44,6 +46,7 @@ THRESHOLD_PERCENT = 80
 BAND = 5
 MISS = 1e-6
 BATCH = 25  # values compared before the next decision
+SKETCH_BITS = 1024
 _ROW = "_row"
 _TURN = U64(0x9E3779B97F4A7C15)
 
@@ -94,6 +97,13 @@ def _buckets(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def odd_sketches(text: np.ndarray, digest: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, which cells hold an odd number of its shingles, packed into integers."""
+    cell = text * SKETCH_BITS + (digest % U64(SKETCH_BITS)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=rows * SKETCH_BITS) % 2).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]:
     """Blocks of rows with distinct shingles, and each row's set id (0 without words) and set size."""
     for block in (b for batch in batches for b in blocks(batch, "text")):
@@ -164,7 +174,7 @@ def _with_next(members: DataFrame, order: Column) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, rows_wanted: DataFrame, words: int, values: int) -> DataFrame:
-    """Signature and shingles of each set that one of the given documents has."""
+    """Signature, odd sketch and shingles of each set that one of the given documents has."""
     wanted = member_test(rows_wanted)
 
     def rows(batches):
@@ -173,10 +183,13 @@ def _full_sets(documents: DataFrame, rows_wanted: DataFrame, words: int, values:
             filled = size > 0
             signature = np.ascontiguousarray(signatures(text, digest, values).astype(np.uint8))
             packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(values), len(signature), [None, pa.py_buffer(signature)])
-            columns = [pa.array(set_id[filled]), packed.cast(pa.binary()), _lists(digest.view(np.int64), size[filled])]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "signature", "shingles"])
+            sketch = _lists(odd_sketches(text, digest, len(size)), np.full(len(size), SKETCH_BITS // 64)).filter(pa.array(filled))
+            shingle_lists = _lists(digest.view(np.int64), size[filled])
+            columns = [pa.array(set_id[filled]), packed.cast(pa.binary()), sketch, shingle_lists]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "signature", "sketch", "shingles"])
 
-    return documents.mapInArrow(rows, "set_id long, signature binary, shingles array<long>").dropDuplicates(["set_id"])
+    schema = "set_id long, signature binary, sketch array<long>, shingles array<long>"
+    return documents.mapInArrow(rows, schema).dropDuplicates(["set_id"])
 
 
 def _likely_pairs(pairs: DataFrame, sets: DataFrame, values: int, percent: int) -> DataFrame:
@@ -218,12 +231,18 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return parts.where("held > most")
 
 
-def _remaining_pairs(members: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components in a bucket; the largest component is only on one side."""
-    members = stored(attach(members, mixed.select("bucket", "main"), "bucket").where("main is not null"), "mixed-buckets")
-    others = members.selectExpr("bucket", "set_id other_set_id", "n other_n", "root other_root")
+def _remaining_pairs(members: DataFrame, mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components in a bucket whose sketches allow a link.
+
+    The largest component of the bucket is only on one side of the join.
+    """
+    members = attach(members, mixed.select("bucket", "main"), "bucket").where("main is not null")
+    members = stored(members.join(sets.select("set_id", "sketch"), "set_id"), "mixed-buckets")
+    others = members.selectExpr("bucket", "set_id other_set_id", "n other_n", "root other_root", "sketch other_sketch")
     pairs = join_in_blocks(members.where("root <> main"), others, "bucket")
-    return _pairs(pairs.where("other_root = main or set_id < other_set_id"), percent)
+    differ = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    near = f"{100 + percent} * ({differ}) <= {100 - percent} * (n + other_n)"
+    return _pairs(pairs.where("other_root = main or set_id < other_set_id").where(near), percent)
 
 
 def _roots(shared: DataFrame, sets: DataFrame, values: int, percent: int) -> DataFrame:
@@ -244,8 +263,8 @@ def _roots(shared: DataFrame, sets: DataFrame, values: int, percent: int) -> Dat
         size, left = mixed.agg(F.sum("held"), F.sum(F.expr("(held - most) * held"))).first()
         if not left:
             return roots
-        if left <= 8 * size or left > before / 2:  # few pairs are left, or further turns would not help
-            return joined(_remaining_pairs(members, mixed, percent), roots)
+        if left <= 8 * size or left > 0.7 * before:  # few pairs are left, or further turns would join little
+            return joined(_remaining_pairs(members, mixed, sets, percent), roots)
         before = left
         roots = joined(_pairs(_with_next(members, F.xxhash64("bucket", "set_id", F.lit(turn))), percent), roots)
 
