@@ -3,7 +3,8 @@
 Every five-word shingle is hashed once.  The hash's top bits choose one of ``BINS`` bins; each bin
 keeps its least hash.  An empty bin copies the bin that a sequence of hashes of its own number
 first finds filled (optimal densification), so two texts with the same filled bins copy alike.
-Of each bin only the lowest four bits stay, as one hexadecimal digit.
+A copied hash is mixed with the number of the bin that it fills, so that a text of few shingles does
+not repeat one digit.  Of each bin only the lowest four bits stay, as one hexadecimal digit.
 
 Unequal bins agree in those bits once in 16, which :func:`likeness` takes out of the share of
 agreeing bins.  The result estimates the Jaccard similarity of the shingle sets; its standard
@@ -37,7 +38,8 @@ def _densify(bins: np.ndarray) -> np.ndarray:
         turn += 1
         source = (mix(column.astype(np.uint64) + np.uint64(turn * BINS)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
         found = filled[row, source]
-        out[row[found], column[found]] = bins[row[found], source[found]]
+        copied = bins[row[found], source[found]]
+        out[row[found], column[found]] = mix(copied + column[found].astype(np.uint64))
         row, column = row[~found], column[~found]
     return out
 
