@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components, stored
 from quarry.llm.filters import member_test
+from quarry.llm.skew import attach, join_in_blocks
 from quarry.llm.text import blocks, distinct, mix, shingles, text_bytes
 
 SHINGLE_WORDS = 5
@@ -251,18 +252,27 @@ def _neighbour_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
     return _pairs(members.withColumns({k: F.lead(v).over(order) for k, v in following.items()}), percent)
 
 
-def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share a shingle.
+def _remaining_pairs(members: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that share a shingle and whose bitmaps allow a link.
 
-    The largest component under a shingle is only on one side of the join.
+    The largest component under a shingle is only on one side of the join.  The join itself compares
+    the bitmaps, folded to the shortest length, so that pairs without a chance never leave it.
     """
+    members = stored(members, "posting-members")
     largest = members.groupBy("shingle", "root").count().groupBy("shingle")
     largest = largest.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    mixed = members.join(largest.where("roots > 1"), "shingle")
-    others = mixed.selectExpr("shingle", "set_id other", "n other_n", "rest other_rest", "root other_root")
+    largest = stored(largest.where("roots > 1").select("shingle", "main"), "mixed-shingles")
+    words = PARITY_BITS // 64
+    folded = bitmaps.select("set_id", _folded("parity", F.lit(words)).alias("bits"))
+    mixed = stored(attach(members, largest, "shingle").where("main is not null").join(folded, "set_id"), "mixed-postings")
+
+    others = mixed.selectExpr("shingle", "set_id other", "n other_n", "rest other_rest", "root other_root", "bits other_bits")
+    pairs = join_in_blocks(mixed.where("root <> main"), others, "shingle")
     # A pair that links passes this under its first common shingle.
     first = f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)"
-    return _pairs(mixed.where("root <> main").join(others, "shingle").where(first), percent)
+    differ = " + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(words))
+    near = f"{100 + percent} * ({differ}) <= {100 - percent} * (n + other_n)"
+    return _pairs(pairs.where("other_root = main or set_id < other").where(first).where(near), percent)
 
 
 def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
@@ -279,7 +289,7 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
         if roots is not None:
             members = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
             members = members.withColumn("root", F.coalesce("root", "set_id"))
-        pairs = _neighbour_pairs(members, percent, turn) if turn < TURNS else _remaining_pairs(members, percent)
+        pairs = _neighbour_pairs(members, percent, turn) if turn < TURNS else _remaining_pairs(members, bitmaps, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(_able_pairs(pairs, bitmaps, percent), "candidate-pairs")
