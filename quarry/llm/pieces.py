@@ -32,7 +32,6 @@ from quarry.llm.text import Digests, blocks, text_bytes
 
 MARK = "▁"
 BYTE_COST = 100.0
-BLOCK = 4 << 20
 
 
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,17 +157,26 @@ def transducer(path: str) -> Transducer:
     return Transducer(path)
 
 
-def encode_texts(documents: DataFrame, model: str) -> DataFrame:
-    """Add ``ids``, the piece ids of each whole text."""
+def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def encode_texts(documents: DataFrame, model: str, decoded: str | None = None) -> DataFrame:
+    """Add ``ids``, the piece ids of each whole text, and, if ``decoded`` names a column, the text they stand for."""
 
     def rows(batches):
-        for block in (b for batch in batches for b in blocks(batch, "text", BLOCK)):
+        for block in (b for batch in batches for b in blocks(batch, "text")):
             ids, offsets = transducer(model).encode(block.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield block.append_column("ids", lists)
+            block = block.append_column("ids", _lists(ids, offsets))
+            yield block.append_column(decoded, _texts(transducer(model), ids, offsets)) if decoded else block
+
+    documents = documents.drop("ids", *([decoded] if decoded else []))
+    added = {"ids": F.array().cast("array<int>")} | ({decoded: F.lit("")} if decoded else {})
+    return documents.mapInArrow(rows, documents.withColumns(added).schema)
+
 
-    documents = documents.drop("ids")
-    return documents.mapInArrow(rows, documents.withColumn("ids", F.array().cast("array<int>")).schema)
+def _texts(pieces: Transducer, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array(pieces.decode(ids, offsets), pa.binary()).cast(pa.string())
 
 
 def decode_ids(encoded: DataFrame, model: str, column: str = "decoded") -> DataFrame:
@@ -178,8 +186,7 @@ def decode_ids(encoded: DataFrame, model: str, column: str = "decoded") -> DataF
         for batch in batches:
             lists = batch.column("ids")
             ids, offsets = lists.flatten().to_numpy().astype(np.int64), lists.offsets.to_numpy()
-            texts = transducer(model).decode(ids, offsets - offsets[0])
-            yield batch.append_column(column, pa.array(texts, pa.binary()).cast(pa.string()))
+            yield batch.append_column(column, _texts(transducer(model), ids, offsets - offsets[0]))
 
     return encoded.mapInArrow(rows, encoded.withColumn(column, F.lit("")).schema)
 
@@ -188,6 +195,6 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(documents, model), model)
+    decoded = encode_texts(documents, model, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
