@@ -35,7 +35,7 @@ from quarry.session import new_output_dir
 LIMIT = 1024
 END_TOKEN = 2
 SALTS = 256
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20_240_601)
 _BYTE = _rng.integers(1, 2**64 - 1, 256, dtype=U64)
