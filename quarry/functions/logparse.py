@@ -19,9 +19,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # First token, when the line starts with three space-free tokens and then an opening bracket.
 HOST_PATTERN = r"^([^ ]+) [^ ]+ [^ ]+ \["
 # dd/Mon/yyyy:HH:mm:ss, the first 20 characters of the bracketed text.
-STAMP_PATTERN = (
-    r"^([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-)
+STAMP_PATTERN = r"^[0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}"
 # Text between the first and the last double quote.
 REQUEST_PATTERN = r'(?s)^[^"]*"(.*)"'
 # An optionally signed decimal integer.
@@ -48,26 +46,21 @@ def parse_log_stamp(text: Column) -> Column:
 
     The zone offset that follows is ignored on purpose: times stay as written.  The month name
     is case-sensitive, and impossible dates or clock times give NULL.  One pattern check
-    validates the layout; the fields are then read at their fixed offsets.
+    validates the layout; the fields are then read at their fixed offsets.  ``text`` is referred to
+    once for each field, so it should be a plain column.
     """
-    stamp = F.substring(text, 1, 20)
 
     def field(pos: int, length: int) -> Column:
-        return F.substring(stamp, pos, length).try_cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(stamp, 4, 3)).cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 4, 3)).cast("int")
     seconds = field(19, 2)
     return F.when(
-        stamp.rlike(STAMP_PATTERN) & (seconds < 60),
+        text.rlike(STAMP_PATTERN) & (seconds < 60),
         F.try_make_timestamp_ntz(field(8, 4), month, field(1, 2), field(13, 2), field(16, 2), seconds),
     )
 
 
-def log_time(line: Column) -> Column:
-    """Wall-clock request time of a log line, NULL when unreadable."""
-    return parse_log_stamp(log_stamp_text(line))
-
-
 def log_request(line: Column) -> Column:
     """The request between the first and last double quote, quotes inside kept."""
     return F.nullif(F.regexp_extract(line, REQUEST_PATTERN, 1), F.lit(""))

@@ -20,12 +20,14 @@ from quarry.functions.logparse import (
     log_host,
     log_last_token,
     log_request,
+    log_stamp_text,
     log_status,
-    log_time,
+    parse_log_stamp,
 )
 
 PARSED_COLUMNS = ("host", "time", "request", "status", "bytes")
 OTHERS = "Others"
+_STAMP = "_stamp"
 
 
 # --------------------------------------------------------------------------------------------
@@ -35,7 +37,6 @@ OTHERS = "Others"
 
 FIELD_EXPRESSIONS = {
     "host": log_host,
-    "time": log_time,
     "request": log_request,
     "status": log_status,
     "bytes": log_bytes,
@@ -51,10 +52,13 @@ def parse_access_log(
     The fields are emitted through a one-element generator.  Without it, Catalyst inlines the
     field expressions into every later predicate (``time IS NOT NULL``, the quarantine rule)
     and pushes them into the scan, where filter code re-runs the parse once per reference; with
-    it, each line is parsed once and predicates test the parsed values.
+    it, each line is parsed once and predicates test the parsed values.  The time text is cut out in
+    such a step of its own, as the parts of the time refer to it again and again.
     """
     v = F.col(value_col)
-    fields = [FIELD_EXPRESSIONS[c](v).alias(c) for c in columns]
+    if "time" in columns:
+        lines = lines.select(F.inline(F.array(F.struct(v.alias(value_col), log_stamp_text(v).alias(_STAMP)))))
+    fields = [(parse_log_stamp(F.col(_STAMP)) if c == "time" else FIELD_EXPRESSIONS[c](v)).alias(c) for c in columns]
     if keep_value:
         fields = [v.alias("value"), *fields, bytes_token_ok(v).alias("bytes_token_ok")]
     return lines.select(F.inline(F.array(F.struct(*fields))))
@@ -576,6 +580,51 @@ def _chained(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
     )
 
 
+def concurrent_visits(spans: DataFrame) -> DataFrame:
+    """``date, peak_visits, peak_time``: the most visits open in one second of each date, and the first such second.
+
+    A visit is open from its start to its end, both included.  It is cut at midnight, so every date
+    is swept on its own: starts add one, the seconds after ends take one away, and a running sum over
+    the at most 86,400 seconds of the date counts the open visits.
+    """
+    dates = F.explode(F.sequence(F.to_date("visit_start"), F.to_date("visit_end"))).alias("date")
+    midnight = F.col("date").cast("timestamp_ntz")
+    cut = spans.select("visit_start", "visit_end", dates).select(
+        "date",
+        F.greatest("visit_start", midnight).alias("start"),
+        F.least(F.col("visit_end") + F.expr("interval 1 second"), midnight + F.expr("interval 1 day")).alias("after"),
+    )
+    steps = F.array(*[F.struct(F.col(c).alias("moment"), F.lit(step).alias("step")) for c, step in (("start", 1), ("after", -1))])
+    changes = cut.select("date", F.inline(steps)).groupBy("date", "moment").agg(F.sum("step").alias("step"))
+    open_visits = changes.withColumn("n", F.sum("step").over(Window.partitionBy("date").orderBy("moment")))
+    first_peak = F.min_by("moment", F.struct(-F.col("n"), "moment"))
+    return open_visits.groupBy("date").agg(F.max("n").alias("peak_visits"), first_peak.alias("peak_time"))
+
+
+USUAL_SPREADS = 3
+
+
+def unusual_hours(logs: DataFrame, spreads: float = USUAL_SPREADS) -> DataFrame:
+    """``hour_start, requests, expected, spread``: hours with far more or fewer requests than their like.
+
+    Every hour from the first to the last line is compared with all hours of its weekday and time of
+    day, by median and median distance, which bursts and outages hardly move.  Hours without lines count 0.
+    """
+    hour = F.to_date("time").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("time"))
+    counts = logs.filter(F.col("time").isNotNull()).groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("requests"))
+    span = counts.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).filter("first is not null")
+    hours = span.select(F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("hour_start"))
+    hours = hours.join(counts, "hour_start", "left").withColumn("requests", F.coalesce("requests", F.lit(0).cast("bigint")))
+
+    alike = Window.partitionBy(F.dayofweek("hour_start"), F.hour("hour_start"))
+    judged = hours.withColumn("expected", F.median("requests").over(alike))
+    judged = judged.withColumn("_distance", F.abs(F.col("requests") - F.col("expected")))
+    # 1.4826 median distances are one standard deviation of normally distributed counts.
+    spread = F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * F.median("_distance").over(alike))
+    judged = judged.withColumn("spread", spread).filter(F.col("_distance") > spreads * F.col("spread"))
+    return judged.select("hour_start", "requests", "expected", "spread")
+
+
 def visitor_retention(logs: DataFrame) -> DataFrame:
     """``first_date, days_later, hosts, share``: how many hosts return so many days after their first date."""
     timed = logs.filter(F.col("host").isNotNull() & F.col("time").isNotNull())

@@ -150,3 +150,35 @@ counts AS (SELECT s.fraction, CASE WHEN train THEN 'train' ELSE 'test' END AS pa
 top AS (SELECT *, row_number() OVER (PARTITION BY fraction, part ORDER BY n_ratings DESC, genre) AS rank FROM counts)
 SELECT fraction, part, CAST(rank AS INTEGER) AS rank, genre, n_ratings FROM top WHERE rank <= 5
 """
+
+FILMS_LIKED_TOGETHER_SQL = """
+WITH liked AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating >= 4.0 AND item_id IS NOT NULL),
+fans AS (SELECT item_id, count(*) AS n FROM liked GROUP BY item_id),
+both_liked AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS both_users
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+shares AS (
+  SELECT p.*, both_users / (f.n + g.n - both_users) AS share
+  FROM both_liked p JOIN fans f ON f.item_id = p.item_id JOIN fans g ON g.item_id = other_item_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY share DESC, other_item_id) AS INTEGER) AS rank,
+       other_item_id, both_users, share
+FROM shares QUALIFY rank <= 10
+"""
+
+# The lists of most popular films only; the model's lists are learned.
+POPULAR_RANKING_QUALITY_SQL = f"""
+WITH {SPLIT_CTE},
+train_rows AS (SELECT user_id, item_id FROM s WHERE fraction = 0.8 AND train AND usable),
+targets AS (
+  SELECT DISTINCT user_id, item_id FROM s WHERE fraction = 0.8 AND NOT train AND usable AND rating >= 4.0
+    AND user_id IN (SELECT user_id FROM train_rows)
+    AND (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM train_rows)),
+popular AS (SELECT item_id, count(*) AS n FROM train_rows GROUP BY item_id),
+listed AS (
+  SELECT user_id, item_id FROM (SELECT DISTINCT user_id FROM targets) u CROSS JOIN popular p
+  WHERE NOT EXISTS (SELECT 1 FROM train_rows t WHERE t.user_id = u.user_id AND t.item_id = p.item_id)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) <= 10),
+hits AS (
+  SELECT t.user_id, count(l.item_id) AS n FROM targets t LEFT JOIN listed l USING (user_id, item_id) GROUP BY t.user_id)
+SELECT count(*) AS n_users, avg(n / 10) AS popular_precision, avg((n > 0)::INTEGER) AS popular_hit_rate FROM hits
+"""

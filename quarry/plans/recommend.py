@@ -12,11 +12,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import genres as G
+from quarry.operators import lists as L
 from quarry.operators import recommend as M
 from quarry.operators import segments as SEG
 from quarry.operators import splits as S
@@ -230,6 +232,65 @@ def als_segment_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, "segment_top_genres", data_dir, lambda: genres)
 
 
+def films_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film the ten films most liked by the same users, written as a table."""
+    return _once(spark, "films_liked_together", data_dir, lambda: L.films_liked_together(read_ratings(spark, data_dir)))
+
+
+def _seen(rows: DataFrame) -> DataFrame:
+    """``user_id, seen``: the films of each user, at most the catalogue."""
+    return rows.filter(F.col("item_id").isNotNull()).groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
+
+
+def _films(model: ALSModel) -> DataFrame:
+    return model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
+
+
+def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unrated films that the rank-10 model expects each user to like best, written as a table."""
+
+    def build() -> DataFrame:
+        ratings = read_ratings(spark, data_dir)
+        titles = read_movies(spark, data_dir).select("item_id", "title")
+        model = M.fit_als(ratings.filter(S.usable()).select("user_id", "item_id", "rating"), M.ALS_1)
+        users = M.user_factors(model).join(_seen(ratings), "user_id", "left")
+        lists = L.top_unseen(users, _films(model).join(titles, "item_id", "left_semi"))
+        return lists.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "prediction")
+
+    return _once(spark, "als_top_recommendations", data_dir, build)
+
+
+QUALITY_SCHEMA = (
+    "n_users BIGINT, als_precision DOUBLE, als_hit_rate DOUBLE, popular_precision DOUBLE, popular_hit_rate DOUBLE"
+)
+
+
+def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ten-film lists hold films that users later rate highly: the model's against the most popular films.
+
+    Lists are made from the earlier 80% of ratings.  Users count who have a rating there and later
+    rate a new film highly.
+    """
+    ratings = read_ratings(spark, data_dir)
+    cutoff = S.split_cutoffs(ratings, (0.8,))[0.8]
+    train = M.training_rows(ratings, cutoff).persist()
+    later = L.likes(ratings.filter(S.usable() & S.is_test(F.col("ts"), cutoff)))
+    targets = later.join(train, ["user_id", "item_id"], "left_anti").join(train, "user_id", "left_semi").persist()
+    try:
+        evaluated = _seen(train).join(targets, "user_id", "left_semi")
+        model = M.fit_als(train, M.ALS_1)
+        by_model = L.top_unseen(evaluated.join(M.user_factors(model), "user_id"), _films(model))
+        # With a film's number of ratings as its only feature, the best films are the most popular ones.
+        counts = train.groupBy("item_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("features"))
+        by_count = L.top_unseen(evaluated.withColumn("features", F.array(F.lit(1.0))), counts)
+        n_users = targets.select("user_id").distinct().count()
+        row = (n_users, *L.list_quality(by_model, targets), *L.list_quality(by_count, targets))
+    finally:
+        targets.unpersist()
+        train.unpersist()
+    return spark.createDataFrame([row], QUALITY_SCHEMA)
+
+
 def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ratings analysis and write each result as a table.
 

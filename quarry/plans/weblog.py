@@ -180,6 +180,16 @@ def log_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.visits(parsed_log(spark, data_dir, ["host", "time"]))
 
 
+def log_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest moment of each date: the most visits open at the same time."""
+    return weblog.concurrent_visits(log_session_stats(spark, data_dir))
+
+
+def log_unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts and outages: hours with far more or fewer requests than usual for their weekday and time of day."""
+    return weblog.unusual_hours(parsed_log(spark, data_dir, ["time"]))
+
+
 def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the hosts first seen on a date come back on each later date."""
     return weblog.visitor_retention(parsed_log(spark, data_dir, ["host", "time"]))

@@ -76,6 +76,30 @@ SELECT host, min(time) AS visit_start, max(time) AS visit_end,
 FROM numbered GROUP BY host, visit
 """
 
+# The number of open visits is greatest at some visit's start or at midnight.
+LOG_CONCURRENT_VISITS_SQL = f"""
+WITH visits AS ({LOG_SESSION_STATS_SQL}),
+dates AS (SELECT DISTINCT unnest(generate_series(visit_start::DATE, visit_end::DATE, INTERVAL 1 DAY))::DATE AS date FROM visits),
+moments AS (SELECT date::TIMESTAMP AS moment FROM dates UNION SELECT visit_start FROM visits),
+counted AS (
+  SELECT moment, count(*) AS n FROM moments JOIN visits ON visit_start <= moment AND visit_end >= moment GROUP BY moment)
+SELECT moment::DATE AS date, max(n) AS peak_visits, arg_min(moment, (-n, moment)) AS peak_time FROM counted GROUP BY ALL
+"""
+
+LOG_UNUSUAL_HOURS_SQL = f"""
+WITH lines AS (SELECT date_trunc('hour', time) AS hour_start FROM ({PARSED_LOG_SQL}) WHERE time IS NOT NULL),
+grid AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM lines),
+hours AS (
+  SELECT g.hour_start, count(l.hour_start) AS requests, dayofweek(g.hour_start) AS d, hour(g.hour_start) AS h
+  FROM grid g LEFT JOIN lines l USING (hour_start) GROUP BY g.hour_start),
+medians AS (SELECT d, h, median(requests) AS expected FROM hours GROUP BY d, h),
+spreads AS (
+  SELECT d, h, expected, greatest(1, sqrt(expected), 1.4826 * median(abs(requests - expected))) AS spread
+  FROM hours JOIN medians USING (d, h) GROUP BY d, h, expected)
+SELECT hour_start, requests, expected, spread FROM hours JOIN spreads USING (d, h)
+WHERE abs(requests - expected) > 3 * spread
+"""
+
 LOG_SQL_HOST_COUNTS_SQL = f"""
 SELECT host, count(*) AS requests FROM ({PARSED_LOG_SQL}) WHERE host IS NOT NULL GROUP BY host
 """

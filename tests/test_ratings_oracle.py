@@ -34,6 +34,7 @@ CASES = [
     (ratings.item_mean_baseline_metrics, ratings_sql.ITEM_MEAN_BASELINE_METRICS_SQL),
     (ratings.top_genres_by_split, ratings_sql.TOP_GENRES_BY_SPLIT_SQL),
     (recommend.als_scored_coverage, ratings_sql.ALS_SCORED_COVERAGE_SQL),
+    (recommend.films_liked_together, ratings_sql.FILMS_LIKED_TOGETHER_SQL),
 ]
 
 

@@ -43,6 +43,8 @@ CASES = [
     (weblog.log_session_stats, weblog_sql.LOG_SESSION_STATS_SQL),
     (weblog.log_sql_host_counts, weblog_sql.LOG_SQL_HOST_COUNTS_SQL),
     (weblog.log_visitor_retention, weblog_sql.LOG_VISITOR_RETENTION_SQL),
+    (weblog.log_concurrent_visits, weblog_sql.LOG_CONCURRENT_VISITS_SQL),
+    (weblog.log_unusual_hours, weblog_sql.LOG_UNUSUAL_HOURS_SQL),
 ]
 
 
