@@ -7,9 +7,9 @@
    where present, and the outermost container that adds more text than links.  Its path of tags
    and classes is generalised: digits are dropped.
 2. Each page of a host votes for its path.  Votes are counted in Spark, so one host may hold most
-   pages.  The path with the most votes wins; ties go to more text, then to the first by name.
-3. Every page is read again by its host's winning path.  Where a page lacks it, its own candidate
-   is used.
+   pages.  The ``LAYOUTS`` paths with the most votes win; ties go to more text, then to the first by name.
+3. Every page is read again by its host's first winning path.  A site has several layouts, so a later
+   one, or else the page's own candidate, is used where it holds more than twice as much text.
 
 Text comes in blocks (headings, paragraphs, list items and so on) joined by line breaks, with
 white space inside a block turned into one space and character references decoded.
@@ -27,13 +27,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
 from quarry.llm.text import blocks
 
 SHARE = 0.9
+LAYOUTS = 3  # winning paths of a host
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -213,17 +214,22 @@ class Page:
         best = max(able, key=lambda c: (self.paths[c].count("/"), -c), default=None)
         return ("", total) if best is None else (self.paths[self._article(best)], total)
 
-    def text(self, path: str | None) -> str:
-        """The blocks below a path; all of them if the page's own candidate is the whole page."""
-        chosen = [t for t, containers in self.blocks if any(self.paths[c] == path for c in containers)]
-        if not chosen:
-            path = self.candidate()[0]
-            chosen = [t for t, containers in self.blocks if not path or any(self.paths[c] == path for c in containers)]
-        return "\n".join(chosen)
+    def _below(self, path: str) -> list[str]:
+        """The blocks below a path; all of them if it is empty."""
+        return [t for t, containers in self.blocks if not path or any(self.paths[c] == path for c in containers)]
+
+    def text(self, paths: list[str]) -> str:
+        """The text below the first of the host's paths, unless another, or the page's own candidate, holds far more."""
+        chosen = [self._below(path) for path in paths]
+        total = sum(len(t) for t, _ in self.blocks)
+        if not chosen or 2 * sum(map(len, chosen[0])) < total:
+            chosen.append(self._below(self.candidate()[0]))
+        sizes = [sum(map(len, texts)) for texts in chosen]
+        return "\n".join(next(texts for texts, size in zip(chosen, sizes) if 2 * size >= max(sizes)))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): where most pages of each host keep their text."""
+    """(host, paths): where most pages of each host keep their text, most votes first."""
 
     def vote(batches):
         for block in (b for batch in batches for b in blocks(batch, "html")):
@@ -233,8 +239,9 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, size long").where("path <> ''")
     votes = votes.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    first = F.min_by("path", F.struct(-F.col("n"), -F.col("size"), "path")).alias("_path")
-    return votes.groupBy("host").agg(first).withColumnRenamed("host", "_host")
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), F.desc("size"), "path"))
+    winners = votes.withColumn("place", place).where(f"place <= {LAYOUTS}").groupBy(F.col("host").alias("_host"))
+    return winners.agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "path"))), lambda x: x["path"]).alias("_paths"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -247,11 +254,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def read(batches):
         for block in (b for batch in batches for b in blocks(batch, "html")):
-            sources, chosen = block.column("html").to_pylist(), block.column("_path").to_pylist()
-            texts = [Page(source or "").text(path) for source, path in zip(sources, chosen)]
-            yield block.drop_columns(["_path"]).append_column("text", pa.array(texts, pa.string()))
+            sources, chosen = block.column("html").to_pylist(), block.column("_paths").to_pylist()
+            texts = [Page(source or "").text(paths or []) for source, paths in zip(sources, chosen)]
+            yield block.drop_columns(["_paths"]).append_column("text", pa.array(texts, pa.string()))
 
-    return joined.mapInArrow(read, joined.drop("_path").withColumn("text", F.lit("")).schema)
+    return joined.mapInArrow(read, joined.drop("_paths").withColumn("text", F.lit("")).schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

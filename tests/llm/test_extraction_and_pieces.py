@@ -45,7 +45,7 @@ MENU = '<nav><a href="/">Home</a></nav><div><a href="/a">Skip to the content</a>
 
 
 def page_text(source: str) -> str:
-    return Page(source).text(None)
+    return Page(source).text([])
 
 
 @pytest.mark.parametrize(
@@ -91,6 +91,18 @@ def test_short_pages_follow_the_whole_article_of_their_host(spark):
     assert got == {u: f"Title\n{t.strip()}" for (u, _), t in zip(rows, [LONG, LONG, "Short."])}
 
 
+def test_a_host_with_two_layouts_keeps_the_articles_of_both(spark):
+    """Both layouts have the box that holds the text in the other one."""
+    layouts = [
+        f'{MENU}<div class="text"><h1>First {{}}</h1>{BODY}</div><div class="box"><p>More soon.</p></div>',
+        f'{MENU}<div class="text"><p>More soon.</p></div><div class="box"><h1>Second {{}}</h1>{BODY}</div>',
+    ]
+    rows = [(f"http://a.test/{i}", layouts[i % 3 == 0].format(i)) for i in range(9)]
+    for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect():
+        number = int(r.url[-1])
+        assert r.text == f"{'Second' if number % 3 == 0 else 'First'} {number}\n{LONG.strip()}"
+
+
 def model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
