@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text import Digests, blocks, text_bytes
 
 MARK = "▁"
+BLOCK = 1 << 20
 BYTE_COST = 100.0
 
 
@@ -165,7 +166,7 @@ def encode_texts(documents: DataFrame, model: str, decoded: str | None = None) -
     """Add ``ids``, the piece ids of each whole text, and, if ``decoded`` names a column, the text they stand for."""
 
     def rows(batches):
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", BLOCK)):
             ids, offsets = transducer(model).encode(block.column("text"))
             block = block.append_column("ids", _lists(ids, offsets))
             yield block.append_column(decoded, _texts(transducer(model), ids, offsets)) if decoded else block
