@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import genres as G
+from quarry.operators import offsets as O
 from quarry.operators import ratings as R
 from quarry.operators import splits as S
 from quarry.operators.ingest import (
@@ -20,7 +21,7 @@ from quarry.operators.ingest import (
     read_part,
 )
 from quarry.session import new_output_dir
-from quarry.sources.files import read_movies_csv, read_ratings_csv, write_csv
+from quarry.sources.files import read_movies_csv, read_ratings_csv, write_csv, write_table
 from quarry.sources.tables import read_movies, read_ratings
 
 
@@ -163,6 +164,20 @@ def item_mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.item_mean_baseline(ratings, S.split_cutoffs(ratings, S.FRACTIONS))
 
 
+def ratings_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MSE and MAE of mean + user offset + film offset on each split's test rows.
+
+    The offsets are written as the tables ``user_offsets`` and ``film_offsets`` of one folder.
+    """
+    ratings = read_ratings(spark, data_dir)
+    cutoffs = S.split_cutoffs(ratings, S.FRACTIONS)
+    means, users, films = O.fit_offsets(ratings, cutoffs)
+    out = new_output_dir(spark, "ratings_bias_model")
+    write_table(O.by_split(users, cutoffs), f"{out}/user_offsets")
+    write_table(O.by_split(films, cutoffs), f"{out}/film_offsets")
+    return O.offset_errors(ratings, cutoffs, means, users, films)
+
+
 def top_genres_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five genres with the most high ratings in each split part, for all users."""
     ratings = read_ratings(spark, data_dir)

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import genres as G
@@ -221,6 +221,12 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, "user_segments", data_dir, lambda: SEG.top_clusters(sizes, 3))
 
 
+def user_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether taste segments last: users of each segment by their segment at the next time split."""
+    steps = list(zip(S.FRACTIONS, S.FRACTIONS[1:]))
+    return SEG.segment_moves(user_cluster_assignments(spark, data_dir), steps)
+
+
 def als_segment_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five genres of the largest learned segment per split part, written as a table."""
     assignments = user_cluster_assignments(spark, data_dir)
@@ -237,6 +243,33 @@ def films_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, "films_liked_together", data_dir, lambda: L.films_liked_together(read_ratings(spark, data_dir)))
 
 
+def als_new_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of users who joined after the model was trained, predicted from the first half of their ratings.
+
+    The rank-10 model is trained on the earlier 80% and stays as it is: each new user's taste vector is
+    fitted to the known half alone.  Written as a table.
+    """
+
+    def build() -> DataFrame:
+        ratings = read_ratings(spark, data_dir)
+        cutoff = S.split_cutoffs(ratings, (0.8,))[0.8]
+        train = M.training_rows(ratings, cutoff)
+        films = _films(M.fit_als(train, M.ALS_1))
+        later = ratings.filter(S.usable() & S.is_test(F.col("ts"), cutoff)).select(*S.RATING_COLUMNS)
+        rows = later.join(train, "user_id", "left_anti").join(films, "item_id", "left_semi")
+        user = Window.partitionBy("user_id")
+        place = F.row_number().over(user.orderBy("ts", "item_id", "rating"))
+        rows = rows.withColumns({"place": place, "n": F.count(F.lit(1)).over(user)})
+        known = F.col("place") <= F.floor(F.col("n") / 2)
+        users = M.fold_in_users(rows.filter(known), films, M.ALS_1.reg_param)
+        scored = rows.filter(~known).join(users.withColumnRenamed("features", "taste"), "user_id").join(films, "item_id")
+        products = F.zip_with("taste", "features", lambda a, b: a * b)
+        prediction = F.aggregate(products, F.lit(0.0), lambda total, x: total + x).cast("float")
+        return scored.select(*S.RATING_COLUMNS, prediction.alias("prediction"))
+
+    return _once(spark, "als_new_user_predictions", data_dir, build)
+
+
 def _seen(rows: DataFrame) -> DataFrame:
     """``user_id, seen``: the films of each user, at most the catalogue."""
     return rows.filter(F.col("item_id").isNotNull()).groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
