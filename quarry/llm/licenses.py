@@ -2,10 +2,10 @@
 
 A text is read as one run of words: letters and digits in lower case, whatever stands between them.
 For a window with ``a`` distinct bigrams and a template with ``b``, the coefficient is
-2 * common / (a + b).  Each template is compared with windows of about its own length that begin at
-one of its bigrams, so a notice is found amid other text as well as on a line of its own.  As a
-window needs a least number of the template's bigrams, places with fewer are skipped.  Of windows
-that overlap, the best one counts.
+2 * common / (a + b).  The best window begins and ends with a bigram of the template, so all such windows
+are compared, up to the length at which the threshold is out of reach (1.5 times the template's at 0.8).  A
+notice is thus found amid other text as well as on a line of its own.  As a window needs a least number of
+the template's bigrams, places with fewer are skipped.  Of windows that overlap, the best one counts.
 
 All work is done inside each row, so nothing is shuffled.  Null and empty texts hold no notice.
 Repeated rows each get their result.  Extra columns pass through; ``notices`` is replaced.
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from quarry.llm.license_texts import TEXTS
 
 THRESHOLD = 0.8
-LENGTHS = 12  # window lengths tried per place
 
 # Usual short notices of licences, by SPDX identifier, and the texts themselves.
 TEMPLATES = [
@@ -66,24 +65,25 @@ def _matches(license: str, template: list[str], threshold: float) -> Column:
     known = sorted(set(template))
     reach = threshold / (2 - threshold)  # the least ratio of sizes at which the threshold is possible
     fewest, longest = max(1, math.ceil(len(known) * reach)), math.ceil(len(template) / reach)
-    lengths = {fewest + round(k * (longest - fewest) / (LENGTHS - 1)) for k in range(LENGTHS)} | {len(template)}
-    wanted = F.split(F.lit("\n".join(known)), "\n")  # one literal, which keeps the plan small
 
     def best(at: Column) -> Column:
         # Single items are read in place, whereas a slice would copy the whole text's bigrams each time.
         ahead = F.transform(F.sequence(at, at + (longest - 1)), lambda i: F.get("_pairs", i))
-        return _let(F.filter(ahead, lambda p: p.isNotNull()), lambda near: best_of(at, near))
+        near = F.filter(ahead, lambda p: p.isNotNull())
+        return _let(near, lambda near: _let(F.array_distinct(near), lambda distinct: best_of(at, near, distinct)))
 
-    def best_of(at: Column, near: Column) -> Column:
-        def compare(size: Column) -> Column:
-            window = F.array_distinct(F.slice(near, 1, size))
-            dice = _let(window, lambda w: 2 * F.size(F.array_intersect(w, wanted)) / (F.size(w) + len(known)))
-            return F.struct(dice.alias("dice"), (-size).alias("less"))
-
-        found = F.array_max(F.transform(F.array(*map(F.lit, sorted(lengths))), compare))
+    def best_of(at: Column, near: Column, distinct: Column) -> Column:
+        # A window that ends with the template's m-th bigram here, the k-th distinct one, has m in common and k in all.
+        ends = F.filter(F.transform(distinct, lambda p, k: F.when(p.isin(known), k + 1)), lambda k: k.isNotNull())
+        dice = lambda k, m: F.struct((2 * (m + 1) / (k + len(known))).alias("dice"), (-k).alias("less"))
         return _let(
-            found,
-            lambda m: F.struct(at.alias("at"), (-m["less"]).alias("size"), m["dice"].alias("dice"), F.lit(license).alias("license")),
+            F.array_max(F.transform(ends, dice)),
+            lambda found: F.struct(
+                at.alias("at"),
+                F.array_position(near, F.get(distinct, -found["less"] - 1)).cast("int").alias("size"),
+                found["dice"].alias("dice"),
+                F.lit(license).alias("license"),
+            ),
         )
 
     places = F.transform(F.filter("_hits", lambda h: h["pair"].isin(known)), lambda h: h["at"])

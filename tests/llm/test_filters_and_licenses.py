@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import datetime
 
 from quarry.llm.license_texts import TEXTS
-from quarry.llm.licenses import find_licenses
+from quarry.llm.licenses import TEMPLATES, THRESHOLD, find_licenses, template_bigrams
 from quarry.llm.urlfilter import filter_captures
 
 
@@ -74,3 +76,35 @@ def test_notices_amid_other_text_and_whole_licences(spark):
     frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: sorted({n.license for n in r.notices}) for r in find_licenses(frame).collect()}
     assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
+def _best_dice(text: str) -> float:
+    """The highest coefficient of any template with any window of up to 1.5 times its length."""
+    pairs, best = template_bigrams(text), 0.0
+    for _, template in TEMPLATES:
+        wanted = template_bigrams(template)
+        known, longest = set(wanted), math.ceil(len(wanted) * (2 - THRESHOLD) / THRESHOLD)
+        for start in range(len(pairs)):
+            window, common = set(), 0
+            for pair in pairs[start : start + longest]:
+                common += pair in known and pair not in window
+                window.add(pair)
+                best = max(best, 2 * common / (len(window) + len(known)))
+    return best
+
+
+def test_no_notice_at_the_threshold_is_missed(spark):
+    """Made-up variants of notices: words left out, repeated or put in, so that many are close to the threshold."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(90):
+        words = rng.choice([text for _, text in TEMPLATES if len(text) < 700]).split()
+        for _ in range(rng.randint(0, max(2, len(words) // 7))):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], [words[at], "other"], [words[at], words[at - 1]]]) or words[at + 1 : at + 2]
+        texts.append(" ".join(["before", "it", *words, "and", "after"]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: max((n.dice for n in r.notices), default=None) for r in find_licenses(frame).collect()}
+    best = {i: _best_dice(text) for i, text in enumerate(texts)}
+    assert got == {i: dice if dice >= THRESHOLD else None for i, dice in best.items()}
+    assert sum(THRESHOLD <= dice < 0.85 for dice in best.values()) >= 5 and min(best.values()) < THRESHOLD
