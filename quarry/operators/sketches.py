@@ -41,8 +41,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     """``key, requests`` for every key holding at least ``support - error`` of the non-NULL rows.
 
     Counts are exact and partially aggregated before the shuffle, so a frequent key costs no more
-    than a rare one.
+    than a rare one.  The total is the sum of the counts, so ``df`` is read once.
     """
     counts = df.select(F.col(key).cast("string").alias(key)).dropna().groupBy(key).agg(F.count("*").alias("requests"))
-    total = df.where(F.col(key).isNotNull()).count()
-    return counts.where(F.col("requests") >= F.lit((support - error) * total))
+    total = counts.agg(F.sum("requests")).scalar()
+    return counts.where(F.col("requests") >= F.lit(support - error) * total)

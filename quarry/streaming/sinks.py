@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -28,21 +28,24 @@ def keyed_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     """A ``foreachBatch`` function appending each batch (optionally transformed) to a keyed log."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_keyed(transform(batch) if transform else batch, batch_id, path)
+        if transform is None:
+            append_keyed(batch, batch_id, path)
+            return
+        batch = batch.persist()  # a report may read its batch several times
+        try:
+            append_keyed(transform(batch), batch_id, path)
+        finally:
+            batch.unpersist()
 
     return write
 
 
 def read_keyed_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current value of every key: the rows of its highest batch id, repeats dropped."""
+    """Current values of every key: those of its highest batch id, found without sorting the history."""
     log = spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").parquet(path)
-    latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
-    return (
-        log.withColumn("_latest", latest)
-        .filter(F.col(BATCH_COL) == F.col("_latest"))
-        .drop("_latest", BATCH_COL)
-        .distinct()
-    )
+    columns = [c for c in log.columns if c != BATCH_COL]
+    latest = log.groupBy(*keys).agg(*[F.max_by(c, BATCH_COL).alias(c) for c in columns if c not in keys])
+    return latest.select(*columns)
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:

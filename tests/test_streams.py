@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.genres import item_genres
 from quarry.plans import streams
-from quarry.sources.tables import ACCESS_LOG_SCHEMA, RATINGS_SCHEMA, read_access_log, read_ratings
+from quarry.sources.tables import ACCESS_LOG_SCHEMA, RATINGS_SCHEMA, read_access_log, read_movies, read_ratings
 from quarry.streaming import jobs
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -104,3 +105,17 @@ def test_compacted_latest_ratings_equal_the_merge(spark):
     q.awaitTermination()
     snapshot = jobs.compact_latest_ratings(spark, os.path.join(work, "out"), os.path.join(work, "snapshot"))
     assert_same_rows(snapshot, duck(data_dir, streams.RATINGS_LATEST_UPSERT_SQL))
+
+
+def test_genre_counts_resume_after_stop(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    work = tempfile.mkdtemp(prefix="quarry-stream-")
+    inbox, out, ckpt = (os.path.join(work, x) for x in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    chunks = _chunks(read_ratings(spark, data_dir), 4, os.path.join(work, "chunks"))
+    genres = item_genres(read_movies(spark, data_dir))
+    for upto in (1, 3, 4):
+        _feed(spark, chunks, inbox, upto)
+        rows = jobs.read_stream(spark, inbox, RATINGS_SCHEMA, max_files_per_trigger=1)
+        jobs.start_genre_counts(rows, genres, out, ckpt, available_now=True).awaitTermination()
+    assert_same_rows(jobs.read_genre_counts(spark, out), duck(data_dir, streams.RATINGS_STREAM_GENRE_COUNTS_SQL))
