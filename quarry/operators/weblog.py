@@ -547,14 +547,23 @@ VISIT_GAP_SECONDS = 1800
 def visits(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """``host, visit_start, visit_end, length_s, requests``: a host's requests split at idle gaps.
 
-    Lines are first counted per host and second, then chained into visits within each host and
-    day, so a proxy with a large share of the log is ordered day by day.  The few visits per host
-    and day are chained again across midnight.
+    Lines are first counted per host and second, so a busy second is one row from then on.
     """
     timed = logs.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
-    seconds = timed.groupBy("host", F.col("time").alias("first")).agg(F.count(F.lit(1)).alias("requests"))
-    seconds = seconds.select("host", F.to_date("first").alias("day"), "first", F.col("first").alias("last"), "requests")
-    by_day = _chained(seconds, ["host", "day"], gap_seconds)
+    seconds = timed.groupBy("host", F.col("time").alias("visit_start")).agg(F.count(F.lit(1)).alias("requests"))
+    return joined_visits(seconds.withColumn("visit_end", F.col("visit_start")), gap_seconds)
+
+
+def joined_visits(spans: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits made of spans ``host, visit_start, visit_end, requests``, such as the visits of parts of a log.
+
+    Spans may overlap.  Two of them belong to one visit if less than the gap lies between them, so
+    it doesn't matter how a log was cut into parts.  Spans are chained within each host and day, so
+    a proxy with a large share of the log is ordered day by day; the few visits per host and day
+    are chained again across midnight.
+    """
+    ends = [F.col("visit_start").alias("first"), F.col("visit_end").alias("last")]
+    by_day = _chained(spans.select("host", F.to_date("visit_start").alias("day"), *ends, "requests"), ["host", "day"], gap_seconds)
     return _chained(by_day, ["host"], gap_seconds).select(
         "host",
         F.col("first").alias("visit_start"),
@@ -570,9 +579,10 @@ def _seconds_between(start: str, end: str) -> Column:
 
 
 def _chained(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
-    """Merge spans ``first, last, requests`` that follow each other in less than the gap."""
+    """Merge spans ``first, last, requests`` that overlap or follow each other in less than the gap."""
     in_order = Window.partitionBy(*keys).orderBy("first")
-    gaps = spans.withColumn("_before", F.lag("last").over(in_order))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.withColumn("_before", F.max("last").over(earlier))
     starts = F.coalesce(_seconds_between("_before", "first") >= gap_seconds, F.lit(True))
     numbered = gaps.withColumn("_visit", F.sum(starts.cast("int")).over(in_order))
     return numbered.groupBy(*keys, "_visit").agg(

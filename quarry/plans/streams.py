@@ -64,6 +64,14 @@ def log_stream_host_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_host_share(spark, out)
 
 
+def log_stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host's visits, kept up to date from the live log."""
+    out, ckpt = _folders(spark, "log_stream_visits")
+    lines = jobs.read_stream(spark, table_glob(data_dir, "access_log"), ACCESS_LOG_SCHEMA)
+    _run(jobs.start_visits(lines, out, ckpt, available_now=True))
+    return jobs.read_visits(spark, out)
+
+
 def ratings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ratings as a stream; return the valid rows."""
     out, ckpt = _folders(spark, "ratings_stream_ingest")
@@ -93,6 +101,7 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_STREAM_INGEST_SQL = weblog_sql.LOG_INGEST_SQL
 LOG_STREAM_HOST_COUNTS_SQL = weblog_sql.LOG_REQUESTS_BY_HOST_SQL
 LOG_STREAM_HOST_SHARE_SQL = weblog_sql.LOG_HOST_SHARE_SQL
+LOG_STREAM_VISITS_SQL = weblog_sql.LOG_SESSION_STATS_SQL
 RATINGS_STREAM_INGEST_SQL = ratings_sql.RATINGS_INGEST_SQL
 RATINGS_STREAM_GENRE_COUNTS_SQL = ratings_sql.GENRE_RATING_COUNTS_SQL
 

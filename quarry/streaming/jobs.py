@@ -24,7 +24,7 @@ from quarry.operators import weblog
 from quarry.operators.genres import HIGH_RATING
 from quarry.operators.ingest import KEPT, LOG_STORED_SCHEMA, QUARANTINE, RATINGS_STORED_SCHEMA, valid_rating_row
 from quarry.operators.weblog import PARSED_COLUMNS, fully_read, parse_access_log
-from quarry.streaming.sinks import keyed_writer, read_keyed_latest, read_latest_snapshot
+from quarry.streaming.sinks import BATCH_COL, append_keyed, keyed_writer, read_keyed_latest, read_latest_snapshot
 
 
 def read_stream(
@@ -185,6 +185,56 @@ def read_host_share(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest_snapshot(spark, out_dir, HOST_SHARE_SCHEMA)
 
 
+def start_visits(
+    lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Keep every host's visits up to date, however late and in whatever order lines arrive.
+
+    Each batch appends the visits of its own lines.  Visits of several batches join into those of
+    all their lines, so a late line can lengthen a visit or connect two of them, and no state has
+    to be held for hosts that may come back.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = weblog.visits(parse_access_log(batch, columns=["host", "time"]))
+        append_keyed(found.drop("length_s"), batch_id, out_dir)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+BATCH_VISITS_SCHEMA = (
+    f"host STRING, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, requests BIGINT, {BATCH_COL} BIGINT"
+)
+
+
+def _batch_visits(spark: SparkSession, out_dir: str, snapshot_dir: str | None) -> DataFrame:
+    """The visits of each batch once, though a restart may have written a batch twice."""
+    log = spark.read.schema(BATCH_VISITS_SCHEMA).parquet(out_dir)
+    if snapshot_dir is None:
+        return log.dropDuplicates(["host", "visit_start", BATCH_COL])
+    snapshot = spark.read.schema(BATCH_VISITS_SCHEMA).parquet(snapshot_dir)
+    last = snapshot.agg(F.max(BATCH_COL)).first()[0]
+    newer = log.filter(F.col(BATCH_COL) > F.lit(-1 if last is None else last))
+    return newer.dropDuplicates(["host", "visit_start", BATCH_COL]).unionByName(snapshot)
+
+
+def read_visits(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Current ``host, visit_start, visit_end, length_s, requests``.
+
+    With a snapshot from :func:`compact_visits`, only the batches after it are read from ``out_dir``.
+    """
+    return weblog.joined_visits(_batch_visits(spark, out_dir, snapshot_dir))
+
+
+def compact_visits(spark: SparkSession, out_dir: str, snapshot_dir: str, older_snapshot: str | None = None) -> None:
+    """Write the visits of all batches so far to ``snapshot_dir``, one row each, while no batch is being written."""
+    parts = _batch_visits(spark, out_dir, older_snapshot)
+    last = parts.agg(F.max(BATCH_COL)).first()[0]
+    current = weblog.joined_visits(parts).drop("length_s").withColumn(BATCH_COL, F.lit(last).cast("bigint"))
+    current.write.mode("errorifexists").parquet(snapshot_dir)
+
+
 def start_genre_counts(
     ratings: DataFrame,
     genres: DataFrame,
