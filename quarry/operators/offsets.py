@@ -17,19 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.splits import is_test, is_train, usable
-from quarry.session import new_output_dir
+from quarry.session import stored
 
 PENALTY = 5.0
 TOLERANCE = 1e-7  # largest change of an offset, in stars, at which it counts as settled
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back, so that no turn recomputes those before it."""
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _refit(pairs: DataFrame, known: DataFrame, key: str, splits: range, penalty: float) -> DataFrame:
     """Best offsets ``b0, b1, ...`` of each ``key`` beside the ``known`` ones; NULL without training rows."""
     other = "item_id" if key == "user_id" else "user_id"
@@ -59,14 +52,14 @@ def fit_offsets(
         *[F.count_if(is_train(ts, c)).alias(f"n{i}") for i, c in enumerate(cutoffs.values())],
         *[F.coalesce(F.sum(F.when(is_train(ts, c), F.col("rating"))), F.lit(0.0)).alias(f"s{i}") for i, c in enumerate(cutoffs.values())],
     )
-    sums = _stored(sums.filter(F.greatest(*[F.col(f"n{i}") for i in splits], F.lit(0)) > 0), "offset_pairs")
+    sums = stored(sums.filter(F.greatest(*[F.col(f"n{i}") for i in splits], F.lit(0)) > 0), "offset_pairs")
     totals = sums.agg(*[(F.sum(f"s{i}") / F.sum(f"n{i}")).alias(f"m{i}") for i in splits]).first()
     means = [totals[i] or 0.0 for i in splits]
     pairs = sums.withColumns({f"e{i}": F.col(f"s{i}") - F.col(f"n{i}") * F.lit(means[i]) for i in splits})
     films = pairs.groupBy("item_id").agg(*[F.when(F.sum(f"n{i}") > 0, F.lit(0.0)).alias(f"b{i}") for i in splits])
     while True:
-        users = _stored(_refit(pairs, films, "user_id", splits, penalty), "user_offsets")
-        new = _stored(_refit(pairs, users, "item_id", splits, penalty), "film_offsets")
+        users = stored(_refit(pairs, films, "user_id", splits, penalty), "user_offsets")
+        new = stored(_refit(pairs, users, "item_id", splits, penalty), "film_offsets")
         both = new.drop("item_id").union(users.select(*[-F.col(f"b{i}") for i in splits]))
         balance = both.agg(*[F.avg(f"b{i}") for i in splits]).first()
         by = [balance[i] or 0.0 for i in splits]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hosts import RANKING_RULES, TOTAL_RULES
-from quarry.operators import sketches, weblog
+from quarry.operators import caching, paths, sketches, weblog
 from quarry.operators.ingest import LOG_STORED_SCHEMA, ingest_access_log, read_part
 from quarry.session import new_output_dir
 from quarry.sources.files import read_log_lines, write_log_text, write_partitioned, write_table
@@ -195,6 +195,17 @@ def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.visitor_retention(parsed_log(spark, data_dir, ["host", "time"]))
 
 
+def log_frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of pages that at least one in 200 visits follow, with their number of visits."""
+    visits = weblog.visits(parsed_log(spark, data_dir, ["host", "time"]))
+    return paths.frequent_paths(parsed_log(spark, data_dir, ["host", "time", "request"]), visits)
+
+
+def log_cache_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of requests that a cache in front of the server would answer, for each size."""
+    return caching.cache_hit_rates(parsed_log(spark, data_dir, ["time", "request"]))
+
+
 def log_sql_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the parsed log to SQL as the view ``logs`` and count every host's requests with a query."""
     weblog.register_logs(parsed_log(spark, data_dir), "logs")
