@@ -23,6 +23,17 @@ def test_a_user_with_very_many_films_is_cut_into_blocks(spark):
     assert whole.count() == 300 * 299
     row = whole.where("item_id = 0 and other_item_id = 12").first()
     assert (row.both_users, row.share) == (4, 1.0)
+    popular = L.films_liked_together(ratings, n=300, at_once=7, pairs_at_once=700)
+    assert whole.exceptAll(popular).count() == 0 and popular.exceptAll(whole).count() == 0
+
+
+def test_pairs_of_films_are_not_dealt_out_one_by_one(spark):
+    """Two users with the same 300 films: the tasks exchange their lists, not 90,000 pairs."""
+    rows = [(u, i, 5.0) for u in range(2) for i in range(300)]
+    together = L.films_liked_together(spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"))
+    assert together.count() == 3000
+    plan = together._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and plan.count("Generate inline") == 1
 
 
 @pytest.mark.parametrize("at_once", [1000, 9])
