@@ -93,10 +93,22 @@ def _between_blocks(reused: DataFrame, blocks: int) -> DataFrame:
     return grid.select("i_block", "p_block", F.coalesce(F.sum("before").over(later), F.lit(0)).alias("others"))
 
 
+def last_requests(requests: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``i, p``: every numbered request whose path was requested before, and the number of that last request.
+
+    A path is looked up within each block of numbers, and a block's first request of it among the
+    ends of earlier blocks, so that a path with a large share of all requests fills no task.
+    """
+    rows = requests.select("path", "i", F.floor(F.col("i") / block).alias("i_block"))
+    inside = rows.select("i", F.lag("i").over(Window.partitionBy("path", "i_block").orderBy("i")).alias("p"))
+    ends = rows.groupBy("path", "i_block").agg(F.min("i").alias("i"), F.max("i").alias("last"))
+    across = ends.select("i", F.lag("last").over(Window.partitionBy("path").orderBy("i_block")).alias("p"))
+    return inside.union(across).filter("p is not null")
+
+
 def reuse_distances(requests: DataFrame, block: int = BLOCK) -> DataFrame:
     """``i, distance`` of every numbered request whose path was requested before."""
-    last = F.lag("i").over(Window.partitionBy("path").orderBy("i"))
-    reused = requests.select("i", last.alias("p")).filter("p is not null")
+    reused = last_requests(requests, block)
     reused = reused.withColumns({f"{c}_block": F.floor(F.col(c) / block) for c in ("i", "p")})
     reused = stored(reused, "repeated_requests")
     blocks = (reused.agg(F.max("i_block")).first()[0] or 0) + 1

@@ -117,6 +117,20 @@ def test_logs_without_requests_or_with_one_path(spark):
     assert [tuple(r) for r in caching.cache_hit_rates(same).collect()] == [(1, 2, 2 / 3)]
 
 
+def test_a_path_with_most_requests_is_looked_up_in_blocks(spark):
+    rows = [("/" if i % 10 else f"/{i % 30}", 1, i) for i in range(1000)]
+    last = caching.last_requests(spark.createDataFrame(rows, "path string, n long, i long"), 64)
+    expected, seen = {}, {}
+    for path, _, i in rows:
+        if path in seen:
+            expected[i] = seen[path]
+        seen[path] = i
+    found = [tuple(r) for r in last.collect()]
+    assert len(found) == len(expected) and dict(found) == expected
+    windows = [x for x in last._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in x]
+    assert len(windows) == 2 and all("i_block#" in x for x in windows)
+
+
 def test_rows_before_with_greater_values():
     draw = np.random.default_rng(1)
     for n in (0, 1, 2, 3, 8, 100):
