@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.functions.hosts import RANKING_RULES, TOTAL_RULES
@@ -19,7 +20,9 @@ from quarry.operators import segments as SEG
 from quarry.operators import splits as S
 from quarry.operators import weblog as W
 from quarry.operators.ingest import RATINGS_STORED_SCHEMA, ingest_ratings_csv, read_part
+from quarry.plans.ratings import ratings_temporal_split
 from quarry.sources.files import read_movies_csv, write_csv
+from quarry.sources.tables import read_ratings
 
 T = "[02/Jan/2024:03:04:05 -0400]"
 LINES = [
@@ -240,3 +243,12 @@ def test_result_writer_formats(spark):
     assert sorted(tuple(r) for r in read_csv(spark, os.path.join(base, "c"), "k INT, v STRING").collect()) == [(1, "a"), (2, None)]
     with pytest.raises(ValueError):
         write_result(df, os.path.join(base, "x"), "xml")
+
+
+def test_split_tables_are_written_without_sorting(spark, sf0001, monkeypatch):
+    """A write that deals rows out by column sorts each task's rows, in memory that grows with the table."""
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    split = ratings_temporal_split(spark, sf0001)
+    ratings = read_ratings(spark, sf0001)
+    whole = S.temporal_split(ratings, S.split_cutoffs(ratings))
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
