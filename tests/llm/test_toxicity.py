@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quarry.llm.toxicity import classify
+from quarry.llm.toxicity import classify, fit
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -40,3 +40,11 @@ def test_without_labels_nothing_is_toxic(spark):
     got = classify(spark.createDataFrame([(1, "snurg", "en", None)], SCHEMA), labelled).first()
     assert (got.score, got.toxic) == (0.0, False)
     assert classify(spark.createDataFrame([], SCHEMA), labelled).count() == 0
+
+
+def test_every_labelled_text_counts(spark):
+    """Made-up texts in very many languages: each language gets a threshold only if its few texts are used."""
+    rows = [(f"{text} w{i}", f"l{i % 250}", 0) for i, (text, _, toxic) in enumerate(made_up_texts(12_000, 3)) if not toxic]
+    rows += [(f"snurg a{i}", "l0", 1) for i in range(300)]
+    thresholds = fit(spark.createDataFrame(rows, "text string, lang string, label int"))[1]
+    assert set(thresholds) == {None, *(lang for _, lang, _ in rows)}
