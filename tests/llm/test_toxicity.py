@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quarry.llm.toxicity import classify, fit
+from quarry.llm.toxicity import classify, fit, held_out, training_labels
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -48,3 +48,10 @@ def test_every_labelled_text_counts(spark):
     rows += [(f"snurg a{i}", "l0", 1) for i in range(300)]
     thresholds = fit(spark.createDataFrame(rows, "text string, lang string, label int"))[1]
     assert set(thresholds) == {None, *(lang for _, lang, _ in rows)}
+
+
+def test_all_labels_outside_the_held_out_third_are_used(spark):
+    documents = spark.range(7000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    labels = documents.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    used = training_labels(documents, labels)
+    assert used.count() == documents.where(~held_out()).count() > 4500
