@@ -15,7 +15,7 @@ Texts with equal sets form one class from the start, so thousands of copies cost
 5. A few rounds compare each set only with its next neighbour under a shingle and join what links.
    The last round compares every remaining pair of sets that share a prefix shingle and are not
    in one component yet.  No link between components is missed, and a large group of near copies
-   never expands into all its pairs.
+   never expands into all its pairs.  The rounds use merge joins, as in ``quarry.llm.components``.
 
 Null and empty texts, and texts of white space, have no shingles and link with nothing.  Repeated
 rows and null ids are allowed: a component's id is its least ``doc_id`` that is not null.  Extra
@@ -218,7 +218,7 @@ def _folded(parity: str, words: Column) -> Column:
 def _able_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """The pairs whose bitmaps allow a link."""
     for side in ("a", "b"):
-        pairs = pairs.join(bitmaps.toDF(side, f"n_{side}", f"parity_{side}"), side)
+        pairs = pairs.join(bitmaps.toDF(side, f"n_{side}", f"parity_{side}").hint("merge"), side)
     words = F.least(F.size("parity_a"), F.size("parity_b"))
     differ = F.zip_with(_folded("parity_a", words), _folded("parity_b", words), lambda x, y: F.bit_count(_xor(x, y)))
     pairs = pairs.withColumn("most", (F.col("n_a") + F.col("n_b") - F.aggregate(differ, F.lit(0), lambda t, x: t + x)) / 2)
@@ -230,7 +230,7 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     left = segments.selectExpr("set_id a", "n n_a", "fragment", "segment of_a")
     right = segments.selectExpr("set_id b", "n n_b", "fragment", "segment of_b")
     partial = F.size(F.array_intersect("of_a", "of_b"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment")
+    overlaps = pairs.hint("merge").join(left, "a").join(right.hint("merge"), ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment")
     overlaps = overlaps.agg(F.max(partial).alias("partial")).groupBy("a", "b", "n_a", "n_b")
     overlaps = overlaps.agg(F.sum("partial").alias("common"))
     return overlaps.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
@@ -287,11 +287,11 @@ def _grouped(documents: DataFrame, percent: int, words: int) -> DataFrame:
     for turn in range(TURNS + 1):
         members = postings.withColumn("root", F.col("set_id"))
         if roots is not None:
-            members = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            members = postings.join(roots.withColumnRenamed("node", "set_id").hint("merge"), "set_id", "left")
             members = members.withColumn("root", F.coalesce("root", "set_id"))
         pairs = _neighbour_pairs(members, percent, turn) if turn < TURNS else _remaining_pairs(members, bitmaps, percent)
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = pairs.join(tested.hint("merge"), ["a", "b"], "left_anti")
         pairs = stored(_able_pairs(pairs, bitmaps, percent), "candidate-pairs")
         tested = pairs if tested is None else tested.union(pairs)
         able = pairs.select("a").union(pairs.select("b"))

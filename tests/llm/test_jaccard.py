@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from quarry.llm import components as linking
 from quarry.llm.components import components
 from quarry.llm.jaccard import keep_one_of_each_group, near_duplicate_groups
 
@@ -96,3 +97,17 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {n: min(part) for part in (order[:300], order[301:]) for n in part}
     assert {**got, **{r: r for r in got.values()}} == want
+
+
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], linking.stored
+
+    def noted(frame, name):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored(frame, name)
+
+    monkeypatch.setattr(linking, "stored", noted)
+    groups = near_duplicate_groups(spark.createDataFrame(made_up_rows(), "doc_id long, text string"))
+    assert groups.where("component_id <> doc_id").count() > 0
+    assert len(plans) > 8 and sum("Join" in plan for plan in plans) > 8
+    assert not any("BroadcastExchange" in plan for plan in plans)
